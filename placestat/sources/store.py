@@ -1,0 +1,213 @@
+"""A versioned parquet table store on any Hadoop file system.
+
+Layout below ``root``::
+
+    <table>/<uuid>/     parquet files written by one job
+    _commits/<n>        one small text file per commit
+
+Commit ``n`` lists, for every table of the store, the data folders that
+make it up after that commit (``table<TAB>folder`` per line).  Readers use
+the highest-numbered commit.  Writers first write data to fresh folders
+and then create the next commit file, so:
+
+* a job that stops before its commit leaves every table as it was, and a
+  rerun starts from the same state;
+* a commit can change several tables at once, atomically;
+* ``append`` adds a folder without rewriting old data, ``overwrite``
+  replaces a table's folders with a new one.
+
+Commit files are created with create-if-absent, so two writers cannot both
+commit the same number.  Old data folders stay in place; a table can be
+read as of an earlier commit.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class _Fs:
+    """Small wrapper over the Hadoop FileSystem reachable from the session."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jio = jvm.java.io
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(root).getFileSystem(conf)
+
+    def exists(self, p: str) -> bool:
+        return bool(self._fs.exists(self._Path(p)))
+
+    def list_names(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._Path(p))]
+
+    def create_new(self, p: str, text: str) -> bool:
+        """Create file ``p`` holding ``text``; False if it already exists."""
+        target = self._Path(p)
+        if self._fs.exists(target):
+            return False
+        tmp = self._Path(f"{p}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if self._fs.exists(target) or not self._fs.rename(tmp, target):
+            self._fs.delete(tmp, False)
+            return False
+        return True
+
+    def read_text(self, p: str) -> str:
+        reader = self._jio.BufferedReader(
+            self._jio.InputStreamReader(self._fs.open(self._Path(p)), "UTF-8")
+        )
+        try:
+            lines = []
+            while True:
+                line = reader.readLine()
+                if line is None:
+                    break
+                lines.append(line)
+            return "\n".join(lines)
+        finally:
+            reader.close()
+
+
+MARK_PREFIX = "@"
+
+
+class TableStore:
+    """Versioned tables below one root folder (see the module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._fs = _Fs(spark, self.root)
+
+    @property
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commit_number(self) -> int:
+        nums = [int(n) for n in self._fs.list_names(self._commit_dir) if n.isdigit()]
+        return max(nums) if nums else 0
+
+    def snapshot(self, number: int | None = None) -> dict[str, list[str]]:
+        """Table -> data folders as of commit ``number`` (default: latest)."""
+        n = self.commit_number() if number is None else number
+        if n == 0:
+            return {}
+        tables: dict[str, list[str]] = {}
+        for line in self._fs.read_text(f"{self._commit_dir}/{n:08d}").splitlines():
+            if "\t" not in line:
+                continue
+            table, folder = line.split("\t", 1)
+            tables.setdefault(table, [])
+            if folder:
+                tables[table].append(folder)
+        return tables
+
+    def exists(self, name: str) -> bool:
+        return name in self.snapshot()
+
+    def marks(self, name: str) -> set[str]:
+        return set(self.snapshot().get(f"{MARK_PREFIX}{name}", []))
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        tables = self.snapshot()
+        if name not in tables:
+            raise KeyError(f"table {name!r} does not exist in {self.root}")
+        folders = tables[name]
+        if not folders:
+            if schema is None:
+                raise KeyError(f"table {name!r} is empty and no schema was given")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*folders)
+
+    def transaction(self) -> "Transaction":
+        return Transaction(self)
+
+    # Single-table conveniences, each one commit.
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        with self.transaction() as tx:
+            tx.overwrite(name, df)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        with self.transaction() as tx:
+            tx.append(name, df)
+
+
+class Transaction:
+    """Writes to several tables that become visible together on commit.
+
+    Used as a context manager, it commits when the block ends without an
+    exception and leaves the store unchanged otherwise.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.base = store.commit_number()
+        self._tables = store.snapshot(self.base)
+        self._changed = False
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        self._tables[name] = [self._write(name, df)]
+        self._changed = True
+
+    def append(self, name: str, df: DataFrame) -> None:
+        self._tables[name] = self._tables.get(name, []) + [self._write(name, df)]
+        self._changed = True
+
+    def adopt(self, name: str, path: str) -> None:
+        """Make existing parquet data at ``path`` the table's contents, without
+        copying it (the store never writes to or removes that path)."""
+        self._tables[name] = [path]
+        self._changed = True
+
+    def mark(self, name: str, token: str) -> None:
+        """Record ``token`` under ``name`` in this commit (for example the id of
+        a stream batch), so a replay can tell the work is already stored."""
+        self._tables[f"{MARK_PREFIX}{name}"] = self._tables.get(f"{MARK_PREFIX}{name}", []) + [token]
+        self._changed = True
+
+    def create_if_absent(self, name: str) -> None:
+        """Register an empty table; read it with an explicit schema."""
+        if name not in self._tables:
+            self._tables[name] = []
+            self._changed = True
+
+    def commit(self) -> int:
+        if not self._changed:
+            return self.base
+        lines = []
+        for table in sorted(self._tables):
+            folders = self._tables[table]
+            if not folders:
+                lines.append(f"{table}\t")
+            lines.extend(f"{table}\t{folder}" for folder in folders)
+        number = self.base + 1
+        if not self.store._fs.create_new(
+            f"{self.store._commit_dir}/{number:08d}", "\n".join(lines) + "\n"
+        ):
+            raise RuntimeError("another job committed to the store first; rerun this job")
+        self._changed = False
+        return number
+
+    def __enter__(self) -> "Transaction":
+        return self
+
+    def __exit__(self, exc_type, exc, tb) -> None:
+        if exc_type is None:
+            self.commit()
