@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from placestat.operators import kmeans as K
 from placestat.operators import profiles as P
 from placestat.operators import silhouette as S
+from placestat.plans.star import GOOD_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources.store import TableStore
 from placestat.sources.tables import read_export, read_registry
@@ -227,3 +228,34 @@ def cluster_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profiles(spark, data_dir)
     return cluster_members(fit(prof, [DEFAULT_K]), read_registry(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+PIVOT_MEAN_SQL = f"""
+SELECT location_id, cause_id, avg(val) AS val, count(*) AS n_rows
+FROM ({GOOD_ROWS_SQL})
+WHERE metric_name = 'Rate' AND measure_name = 'DALYs (Disability-Adjusted Life Years)'
+  AND year = 2023 AND age_name = 'Age-standardized' AND sex_name = 'Both'
+  AND location_id IN (SELECT location_id FROM location_registry WHERE iso3_code IS NOT NULL)
+GROUP BY location_id, cause_id
+"""
+
+COMPLETE_CASES_SQL = f"""
+SELECT location_id, CAST(count(*) AS INTEGER) AS n_causes,
+       count(*) = (SELECT count(DISTINCT cause_id) FROM ({PIVOT_MEAN_SQL})) AS complete
+FROM ({PIVOT_MEAN_SQL}) GROUP BY location_id
+"""
+
+STANDARDIZE_SQL = f"""
+WITH cells AS ({PIVOT_MEAN_SQL}),
+full_cells AS (
+  SELECT * FROM cells WHERE location_id IN (SELECT location_id FROM ({COMPLETE_CASES_SQL}) WHERE complete)
+),
+stats AS (
+  SELECT cause_id, avg(val) AS mean, stddev_pop(val) AS sd, min(val) AS lo, max(val) AS hi
+  FROM full_cells GROUP BY cause_id
+)
+SELECT c.location_id, c.cause_id,
+       CASE WHEN s.hi = s.lo OR s.sd = 0 THEN 0.0 ELSE (c.val - s.mean) / s.sd END AS z
+FROM full_cells c JOIN stats s USING (cause_id)
+"""

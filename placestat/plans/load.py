@@ -23,6 +23,7 @@ from placestat.operators import dimensions as D
 from placestat.operators import quality as Q
 from placestat.operators import revisions as R
 from placestat.operators.numbering import with_dense_id
+from placestat.plans.star import GOOD_CONDITION_SQL, GOOD_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources.store import TableStore
 from placestat.sources.tables import OPTIONAL_EXPORT_COLUMNS, read_export, read_registry
@@ -339,3 +340,146 @@ def approx_val_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revision_changes(read_export(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+_DIMENSION_PAIRS_SQL = """
+SELECT 'cause' AS dimension, CAST(cause_id AS BIGINT) AS id, cause_name AS name FROM {src}
+UNION SELECT 'location', CAST(location_id AS BIGINT), location_name FROM {src}
+UNION SELECT 'measure', CAST(measure_id AS BIGINT), measure_name FROM {src}
+UNION SELECT 'metric', CAST(metric_id AS BIGINT), metric_name FROM {src}
+UNION SELECT 'age', CAST(age_id AS BIGINT), age_name FROM {src}
+UNION SELECT 'sex', CAST(sex_id AS BIGINT), sex_name FROM {src}
+"""
+
+EXTRACT_DIMENSION_SQL = _DIMENSION_PAIRS_SQL.format(src="burden_rows")
+
+CHECK_PRIMARY_KEY_SQL = f"""
+SELECT dimension, id, CAST(count(*) AS INTEGER) AS n_names, list_sort(list(name)) AS names
+FROM ({EXTRACT_DIMENSION_SQL})
+GROUP BY dimension, id
+HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT location_id, count(*) AS n_rows
+FROM burden_rows
+WHERE location_id NOT IN (SELECT location_id FROM location_registry)
+GROUP BY location_id
+"""
+
+CHECK_COLUMN_RULES_SQL = """
+SELECT rule, CAST(n AS BIGINT) AS n_rows FROM (
+  SELECT
+    count(*) FILTER (WHERE val IS NULL) AS val_null,
+    count(*) FILTER (WHERE upper IS NULL) AS upper_null,
+    count(*) FILTER (WHERE lower IS NULL) AS lower_null,
+    count(*) FILTER (WHERE isnan(val)) AS val_nan,
+    count(*) FILTER (WHERE isnan(upper)) AS upper_nan,
+    count(*) FILTER (WHERE isnan(lower)) AS lower_nan,
+    count(*) FILTER (WHERE year NOT BETWEEN -32768 AND 32767) AS year_range,
+    count(*) FILTER (WHERE length(cause_name) > 200) AS cause_name_length,
+    count(*) FILTER (WHERE length(location_name) > 200) AS location_name_length,
+    count(*) FILTER (WHERE length(measure_name) > 100) AS measure_name_length,
+    count(*) FILTER (WHERE length(metric_name) > 50) AS metric_name_length,
+    count(*) FILTER (WHERE length(age_name) > 50) AS age_name_length,
+    count(*) FILTER (WHERE length(sex_name) > 20) AS sex_name_length
+  FROM burden_rows
+) UNPIVOT (n FOR rule IN (val_null, upper_null, lower_null, val_nan, upper_nan, lower_nan,
+  year_range, cause_name_length, location_name_length, measure_name_length,
+  metric_name_length, age_name_length, sex_name_length))
+"""
+
+ROW_COUNTS_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL}),
+dims AS ({_DIMENSION_PAIRS_SQL.format(src="good")})
+SELECT 'export' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM burden_rows
+UNION ALL SELECT 'quarantine', CAST((SELECT count(*) FROM burden_rows) - (SELECT count(*) FROM good) AS BIGINT)
+UNION ALL SELECT 'fact_disease_burden', CAST(count(*) AS BIGINT) FROM good
+UNION ALL SELECT 'dim_' || w, CAST((SELECT count(*) FROM dims WHERE dimension = w) AS BIGINT)
+FROM (VALUES ('cause'), ('location'), ('measure'), ('metric'), ('age'), ('sex')) AS t(w)
+"""
+
+DROP_OPTIONAL_COLUMNS_SQL = """
+SELECT * EXCLUDE (population_group_id, population_group_name) FROM burden_rows
+"""
+
+EXACT_REPEAT_ROWS_SQL = """
+SELECT source_file, cause_id, location_id, measure_id, metric_id, age_id, sex_id, year, val,
+       count(*) AS n_copies
+FROM burden_rows
+GROUP BY ALL_COLUMNS_PLACEHOLDER
+HAVING count(*) >= 2
+""".replace(
+    "ALL_COLUMNS_PLACEHOLDER",
+    "population_group_id, population_group_name, measure_id, measure_name, location_id, "
+    "location_name, sex_id, sex_name, age_id, age_name, cause_id, cause_name, metric_id, "
+    "metric_name, year, val, upper, lower, source_file, exported_at",
+)
+
+INTERVAL_CONSISTENCY_SQL = f"""
+SELECT measure_id, metric_id, count(*) AS n_rows,
+       CAST(count(*) FILTER (WHERE lower > upper) AS BIGINT) AS n_inverted,
+       CAST(count(*) FILTER (WHERE val < least(lower, upper) OR val > greatest(lower, upper)) AS BIGINT) AS n_outside
+FROM ({GOOD_ROWS_SQL})
+GROUP BY measure_id, metric_id
+"""
+
+EXPORT_FILE_SUMMARY_SQL = f"""
+SELECT source_file, min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
+       count(*) AS n_rows,
+       CAST(count(*) FILTER (WHERE NOT coalesce({GOOD_CONDITION_SQL}, false)) AS BIGINT) AS n_bad,
+       count(DISTINCT location_id) AS n_locations,
+       coalesce(bool_or(population_group_id IS NOT NULL), false) AS has_population_group
+FROM burden_rows
+GROUP BY source_file
+"""
+
+_GRAIN_SQL = "cause_id, location_id, measure_id, metric_id, age_id, sex_id, year"
+
+CURRENT_ROWS_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {_GRAIN_SQL}
+    ORDER BY exported_at DESC, val DESC, upper DESC, lower DESC, source_file,
+             cause_name, location_name, measure_name, metric_name, age_name, sex_name) AS rn
+  FROM good
+),
+versions AS (
+  SELECT {_GRAIN_SQL}, CAST(count(DISTINCT exported_at) AS INTEGER) AS n_versions
+  FROM good GROUP BY {_GRAIN_SQL}
+)
+SELECT r.* EXCLUDE (rn), v.n_versions
+FROM ranked r JOIN versions v USING ({_GRAIN_SQL})
+WHERE rn = 1
+"""
+
+UPSERT_REVISED_ESTIMATES_SQL = f"""
+SELECT cause_id, location_id, measure_id, metric_id, age_id, sex_id,
+       CAST(year AS SMALLINT) AS year, val, upper, lower, exported_at, source_file, n_versions
+FROM ({CURRENT_ROWS_SQL})
+"""
+
+REVISION_CHANGES_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL}),
+per_grain AS (
+  SELECT {_GRAIN_SQL}, count(DISTINCT exported_at) AS n_times,
+         min(exported_at) AS first_exported_at
+  FROM good GROUP BY {_GRAIN_SQL}
+),
+firsts AS (
+  SELECT g.{_GRAIN_SQL.replace(', ', ', g.')}, min(g.val) AS first_val
+  FROM good g JOIN per_grain p USING ({_GRAIN_SQL})
+  WHERE g.exported_at = p.first_exported_at
+  GROUP BY g.{_GRAIN_SQL.replace(', ', ', g.')}
+),
+cur AS ({CURRENT_ROWS_SQL})
+SELECT p.cause_id, p.location_id, p.measure_id, p.metric_id, p.age_id, p.sex_id,
+       CAST(p.year AS INTEGER) AS year, f.first_val, c.val AS current_val,
+       p.first_exported_at, c.exported_at AS current_exported_at,
+       CASE WHEN f.first_val <> 0 THEN (c.val - f.first_val) / abs(f.first_val) END AS rel_change
+FROM per_grain p JOIN firsts f USING ({_GRAIN_SQL}) JOIN cur c USING ({_GRAIN_SQL})
+WHERE p.n_times >= 2
+"""

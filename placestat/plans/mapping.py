@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placestat.operators import choropleth as C
 from placestat.operators import geometry as G
+from placestat.plans.star import GOOD_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources import boundaries as B
 from placestat.sources.tables import BOUNDARIES, read_export, read_registry, read_table
@@ -122,3 +123,96 @@ def build_rate_map(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     m = map_inputs(spark, data_dir)
     features = B.resolve_column(boundary_features(spark, data_dir))
     return C.rate_map_rows(m.pairs, m.entries, m.maxima, features)
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+_MAP_SLICE_SQL = f"""
+SELECT g.measure_name, g.cause_name, g.location_id, g.val, g.exported_at,
+       r.location_name, r.iso3_code
+FROM ({GOOD_ROWS_SQL}) g JOIN location_registry r ON g.location_id = r.location_id
+WHERE g.metric_name = 'Rate'
+  AND g.measure_name IN ('Deaths', 'DALYs (Disability-Adjusted Life Years)')
+  AND g.year = 2023 AND g.age_name = 'Age-standardized' AND g.sex_name = 'Both'
+"""
+
+MAP_PAIRS_SQL = f"""
+SELECT m.measure_name, c.cause_name
+FROM (SELECT DISTINCT measure_name FROM ({_MAP_SLICE_SQL})) m
+CROSS JOIN (SELECT DISTINCT cause_name FROM ({_MAP_SLICE_SQL})) c
+"""
+
+NESTED_LOOKUP_SQL = f"""
+SELECT measure_name, cause_name, iso3_code, location_name,
+       round_even(val * 100.0, 0) / 100.0 AS val
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY measure_name, cause_name, iso3_code
+    ORDER BY exported_at DESC, val DESC, location_id ASC) AS rn
+  FROM ({_MAP_SLICE_SQL}) WHERE iso3_code IS NOT NULL
+) WHERE rn = 1
+"""
+
+SLICE_MAX_SQL = f"""
+SELECT p.measure_name, p.cause_name, e.max_val, CAST(coalesce(e.n, 0) AS BIGINT) AS n_entries
+FROM ({MAP_PAIRS_SQL}) p
+LEFT JOIN (SELECT measure_name, cause_name, max(val) AS max_val, count(*) AS n
+           FROM ({NESTED_LOOKUP_SQL}) GROUP BY measure_name, cause_name) e
+  USING (measure_name, cause_name)
+"""
+
+_PALETTE_SQL = "['#ffffb2', '#fed976', '#feb24c', '#fd8d3c', '#f03b20', '#bd0026']"
+
+CLASSIFY_SHARE_OF_MAX_SQL = f"""
+SELECT measure_name, cause_name, iso3_code, cls AS class, list_extract({_PALETTE_SQL}, cls + 1) AS color
+FROM (
+  SELECT e.measure_name, e.cause_name, e.iso3_code,
+         CAST(CASE WHEN m.max_val = 0 OR m.max_val IS NULL THEN 0 ELSE
+           (e.val / m.max_val > 0.16::DOUBLE)::INTEGER + (e.val / m.max_val > 0.33::DOUBLE)::INTEGER
+           + (e.val / m.max_val > 0.5::DOUBLE)::INTEGER + (e.val / m.max_val > 0.66::DOUBLE)::INTEGER
+           + (e.val / m.max_val > 0.83::DOUBLE)::INTEGER END AS INTEGER) AS cls
+  FROM ({NESTED_LOOKUP_SQL}) e JOIN ({SLICE_MAX_SQL}) m USING (measure_name, cause_name)
+)
+"""
+
+LEGEND_BREAKS_SQL = f"""
+SELECT m.measure_name, m.cause_name, s.cls AS class,
+       CAST(floor(s.step * m.max_val + 0.5) AS BIGINT) AS range_from,
+       CAST(CASE WHEN s.cls < 5 THEN floor(s.next_step * m.max_val + 0.5) END AS BIGINT) AS range_to,
+       CASE WHEN s.cls = 5 THEN CAST(CAST(floor(s.step * m.max_val + 0.5) AS BIGINT) AS VARCHAR) || '+'
+            ELSE CAST(CAST(floor(s.step * m.max_val + 0.5) AS BIGINT) AS VARCHAR) || '–'
+                 || CAST(CAST(floor(s.next_step * m.max_val + 0.5) AS BIGINT) AS VARCHAR) END AS label,
+       list_extract({_PALETTE_SQL}, s.cls + 1) AS color
+FROM ({SLICE_MAX_SQL}) m
+CROSS JOIN (VALUES (0, 0.0::DOUBLE, 0.16::DOUBLE), (1, 0.16::DOUBLE, 0.33::DOUBLE),
+                   (2, 0.33::DOUBLE, 0.5::DOUBLE), (3, 0.5::DOUBLE, 0.66::DOUBLE),
+                   (4, 0.66::DOUBLE, 0.83::DOUBLE), (5, 0.83::DOUBLE, NULL)) AS s(cls, step, next_step)
+WHERE m.max_val IS NOT NULL
+"""
+
+VALUE_LABELS_SQL = f"""
+SELECT measure_name, cause_name, iso3_code,
+       location_name || chr(10) || measure_name || ' rate per 100k: ' ||
+       CASE WHEN val = floor(val) THEN CAST(CAST(val AS BIGINT) AS VARCHAR)
+            ELSE CAST(val AS VARCHAR) END AS label
+FROM ({NESTED_LOOKUP_SQL})
+"""
+
+MAP_CLASS_COUNTS_SQL = f"""
+SELECT measure_name, cause_name, class, count(*) AS n_entries
+FROM ({CLASSIFY_SHARE_OF_MAX_SQL}) GROUP BY measure_name, cause_name, class
+"""
+
+RESOLVE_COLUMN_SQL = """
+SELECT feature_id,
+       CASE WHEN map_contains(properties, 'ISO_A3') THEN properties['ISO_A3']
+            WHEN map_contains(properties, 'iso_a3') THEN properties['iso_a3'] END AS iso3_code
+FROM boundary_features
+"""
+
+MAP_COVERAGE_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT iso3_code FROM ({NESTED_LOOKUP_SQL})),
+f AS (SELECT DISTINCT iso3_code FROM ({RESOLVE_COLUMN_SQL}) WHERE iso3_code IS NOT NULL)
+SELECT iso3_code, 'no_boundary' AS side FROM d WHERE iso3_code NOT IN (SELECT iso3_code FROM f)
+UNION ALL
+SELECT iso3_code, 'no_data' FROM f WHERE iso3_code NOT IN (SELECT iso3_code FROM d)
+"""

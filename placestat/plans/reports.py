@@ -25,6 +25,7 @@ from placestat.plans import clustering as CL
 from placestat.plans import load as LD
 from placestat.plans import mapping as MP
 from placestat.plans import resolution as RS
+from placestat.plans.load import CURRENT_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources import boundaries as B
 from placestat.sources.store import TableStore
@@ -216,3 +217,61 @@ def _cluster_from_store(spark: SparkSession, export: DataFrame, dim: DataFrame,
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return run_full_refresh(spark, data_dir, root or new_work_dir(spark, "full-refresh"))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+_KPI_ROWS_SQL = f"""
+SELECT * FROM ({CURRENT_ROWS_SQL})
+WHERE metric_name = 'Number' AND year = 2023 AND age_name = 'All ages' AND sex_name = 'Both'
+  AND cause_name <> 'All causes'
+"""
+
+KPI_TOTALS_SQL = f"""
+SELECT measure_name, CAST(sum(CAST(val AS DECIMAL(38, 12))) AS DOUBLE) AS total, count(*) AS n_rows
+FROM ({_KPI_ROWS_SQL}) GROUP BY measure_name
+"""
+
+RANKED_CAUSES_SQL = f"""
+SELECT measure_name, cause_name, total,
+       CAST(rank() OVER (PARTITION BY measure_name ORDER BY total DESC) AS INTEGER) AS rank
+FROM (SELECT measure_name, cause_name, CAST(sum(CAST(val AS DECIMAL(38, 12))) AS DOUBLE) AS total
+      FROM ({_KPI_ROWS_SQL}) GROUP BY measure_name, cause_name)
+"""
+
+_DETAIL_ROWS_SQL = f"""
+SELECT * FROM ({CURRENT_ROWS_SQL})
+WHERE metric_name = 'Rate' AND measure_name = 'DALYs (Disability-Adjusted Life Years)'
+  AND year = 2023 AND age_name = 'Age-standardized' AND sex_name = 'Both'
+"""
+
+LOCATION_TOTALS_SQL = f"""
+SELECT t.location_id, r.iso3_code, t.total, t.n_causes
+FROM (SELECT location_id, CAST(sum(CAST(val AS DECIMAL(38, 12))) AS DOUBLE) AS total,
+             count(*) AS n_causes
+      FROM ({_DETAIL_ROWS_SQL}) WHERE cause_name <> 'All causes' GROUP BY location_id) t
+LEFT JOIN location_registry r USING (location_id)
+"""
+
+CLUSTER_LOOKUP_SQL = """
+SELECT r.location_id, r.location_name, r.iso3_code, c.cluster_id
+FROM location_registry r LEFT JOIN stored_clusters c USING (location_id)
+"""
+
+CLUSTER_MATRIX_SQL = f"""
+SELECT cause_id, cluster_id, avg(val) AS mean_val, count(*) AS n_locations
+FROM (SELECT d.cause_id, c.cluster_id, d.location_id, avg(d.val) AS val
+      FROM ({_DETAIL_ROWS_SQL}) d JOIN stored_clusters c USING (location_id)
+      GROUP BY d.cause_id, c.cluster_id, d.location_id)
+GROUP BY cause_id, cluster_id
+"""
+
+ALL_LOCATIONS_VS_AVERAGE_SQL = f"""
+SELECT location_id, cause_id, val, avg_val, val - avg_val AS diff
+FROM (SELECT location_id, cause_id, val, avg(val) OVER (PARTITION BY cause_id) AS avg_val
+      FROM ({_DETAIL_ROWS_SQL}))
+"""
+
+LOCATION_VS_AVERAGE_SQL = f"""
+SELECT cause_id, val, avg_val, diff FROM ({ALL_LOCATIONS_VS_AVERAGE_SQL})
+WHERE location_id = (SELECT min(location_id) FROM ({_DETAIL_ROWS_SQL}))
+"""

@@ -128,3 +128,27 @@ def append_new_locations(
     dim = store.read(DIM_LOCATION)
     store.append(DIM_LOCATION, R.new_locations(read_export(spark, data_dir), dim))
     return store.read(DIM_LOCATION).select(*DIM_COLUMNS)
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+OVERRIDE_LOOKUP_SQL = """
+SELECT n.location_name, o.code
+FROM (SELECT DISTINCT location_name FROM burden_rows) n
+LEFT JOIN name_overrides o ON o.name = n.location_name
+"""
+
+KEYED_UPDATE_SQL = """
+SELECT r.location_id, r.location_name, r.region, coalesce(o.code, r.iso3_code) AS iso3_code
+FROM location_registry r LEFT JOIN name_overrides o ON o.name = r.location_name
+"""
+
+APPEND_NEW_LOCATIONS_SQL = """
+SELECT location_id, location_name, region, iso3_code FROM location_registry
+UNION ALL
+SELECT location_id, location_name, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+FROM (SELECT location_id, location_name, row_number() OVER (
+        PARTITION BY location_id ORDER BY exported_at DESC, location_name DESC) AS rn
+      FROM burden_rows
+      WHERE location_id NOT IN (SELECT location_id FROM location_registry))
+WHERE rn = 1
+"""
