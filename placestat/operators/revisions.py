@@ -38,7 +38,7 @@ CURRENT_COLUMNS = list(GRAIN) + [
 ]
 
 
-def _tie_order(with_time: bool = False) -> Column:
+def _tie_order(with_time: bool = False, names: tuple[str, ...] = NAME_COLUMNS) -> Column:
     """Ordering key whose minimum is the preferred row.
 
     Without ``with_time`` it orders rows of one export time; with it, the
@@ -53,16 +53,16 @@ def _tie_order(with_time: bool = False) -> Column:
         (-F.col("lower")).alias("k_lower"),
         F.col("source_file").alias("k_file"),
     ]
-    keys += [F.col(c).alias(f"k_{c}") for c in NAME_COLUMNS]
+    keys += [F.col(c).alias(f"k_{c}") for c in names]
     return F.struct(*keys)
 
 
-def _payload() -> Column:
-    return F.struct(*[F.col(c) for c in PAYLOAD])
+def _payload(columns: tuple[str, ...] = PAYLOAD) -> Column:
+    return F.struct(*[F.col(c) for c in columns])
 
 
-def _unpack(df: DataFrame, extra: list[str]) -> DataFrame:
-    return df.select(*GRAIN, *[F.col(f"w.{c}").alias(c) for c in PAYLOAD], *extra)
+def _unpack(df: DataFrame, extra: list[str], columns: tuple[str, ...] = PAYLOAD) -> DataFrame:
+    return df.select(*GRAIN, *[F.col(f"w.{c}").alias(c) for c in columns], *extra)
 
 
 def prepared_good_rows(export: DataFrame, repartition: bool = True) -> DataFrame:
@@ -115,8 +115,16 @@ def merge_current(
     """
     merged_versions = stored_versions.unionByName(incoming_versions).distinct()
     counts = merged_versions.groupBy(*GRAIN).agg(F.count("*").cast("int").alias("n_versions"))
-    rows = stored.select(*GRAIN, *PAYLOAD).unionByName(incoming.select(*GRAIN, *PAYLOAD))
-    best = _unpack(rows.groupBy(*GRAIN).agg(F.min_by(_payload(), _tie_order(True)).alias("w")), [])
+    # The stored table may keep only part of the payload (the upsert view
+    # drops the names); merge on the columns both sides carry.
+    columns = tuple(c for c in PAYLOAD if c in stored.columns and c in incoming.columns)
+    names = tuple(c for c in NAME_COLUMNS if c in columns)
+    rows = stored.select(*GRAIN, *columns).unionByName(incoming.select(*GRAIN, *columns))
+    best = _unpack(
+        rows.groupBy(*GRAIN).agg(F.min_by(_payload(columns), _tie_order(True, names)).alias("w")),
+        [],
+        columns,
+    )
     return best.join(counts, list(GRAIN), "inner"), merged_versions
 
 

@@ -53,7 +53,7 @@ def test_plain_decimal_text_reads_back(spark):
 
 
 def test_share_class_examples(spark):
-    rows = [(v, 100.0) for v in (16, 16.01, 33, 50, 66, 83, 83.01)] + [(0.0, 0.0)]
+    rows = [(float(v), 100.0) for v in (16, 16.01, 33, 50, 66, 83, 83.01)] + [(0.0, 0.0)]
     df = spark.createDataFrame(rows, "val double, max_val double")
     got = [r[0] for r in df.select(share_class(F.col("val"), F.col("max_val"))).collect()]
     assert got == [0, 1, 1, 2, 3, 4, 5, 0]
