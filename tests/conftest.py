@@ -37,6 +37,15 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no folder of odd rows beside the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
