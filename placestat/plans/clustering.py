@@ -230,7 +230,7 @@ def cluster_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_members(fit(prof, [DEFAULT_K]), read_registry(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over tables registered as views under their names.
+# SQL stating the result (DuckDB) over tables registered as views under their names.
 PIVOT_MEAN_SQL = f"""
 SELECT location_id, cause_id, avg(val) AS val, count(*) AS n_rows
 FROM ({GOOD_ROWS_SQL})

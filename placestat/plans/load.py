@@ -342,7 +342,7 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revision_changes(read_export(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over tables registered as views under their names.
+# SQL stating the result (DuckDB) over tables registered as views under their names.
 
 _DIMENSION_PAIRS_SQL = """
 SELECT 'cause' AS dimension, CAST(cause_id AS BIGINT) AS id, cause_name AS name FROM {src}

@@ -125,7 +125,7 @@ def build_rate_map(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return C.rate_map_rows(m.pairs, m.entries, m.maxima, features)
 
 
-# Reference SQL (DuckDB) over tables registered as views under their names.
+# SQL stating the result (DuckDB) over tables registered as views under their names.
 _MAP_SLICE_SQL = f"""
 SELECT g.measure_name, g.cause_name, g.location_id, g.val, g.exported_at,
        r.location_name, r.iso3_code

@@ -219,7 +219,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return run_full_refresh(spark, data_dir, root or new_work_dir(spark, "full-refresh"))
 
 
-# Reference SQL (DuckDB) over tables registered as views under their names.
+# SQL stating the result (DuckDB) over tables registered as views under their names.
 _KPI_ROWS_SQL = f"""
 SELECT * FROM ({CURRENT_ROWS_SQL})
 WHERE metric_name = 'Number' AND year = 2023 AND age_name = 'All ages' AND sex_name = 'Both'

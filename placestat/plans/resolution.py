@@ -130,7 +130,7 @@ def append_new_locations(
     return store.read(DIM_LOCATION).select(*DIM_COLUMNS)
 
 
-# Reference SQL (DuckDB) over tables registered as views under their names.
+# SQL stating the result (DuckDB) over tables registered as views under their names.
 OVERRIDE_LOOKUP_SQL = """
 SELECT n.location_name, o.code
 FROM (SELECT DISTINCT location_name FROM burden_rows) n

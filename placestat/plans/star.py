@@ -29,7 +29,7 @@ def sorted_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sorted_domain(S.star_slice_query(joined_star(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) for the star queries, over tables registered as
+# SQL stating the result (DuckDB) for the star queries, over tables registered as
 # views under their own names.
 GOOD_CONDITION_SQL = """
   val IS NOT NULL AND NOT isnan(val)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL as multisets."""
+"""Comparing Spark results with DuckDB SQL that states the expected result as multisets."""
 
 from __future__ import annotations
 
