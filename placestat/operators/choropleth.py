@@ -57,22 +57,36 @@ def map_pairs(slice_rows: DataFrame, measures: tuple[str, ...] = MAP_MEASURES) -
     return grid.join(present, "measure_name", "left_semi").select(*PAIR)
 
 
-def nested_lookup_entries(slice_rows: DataFrame) -> DataFrame:
-    """One rounded value and name per pair and place code.
+def slice_groups(slice_rows: DataFrame) -> DataFrame:
+    """The chosen row of every (pair, place code), codeless rows included.
 
     The chosen row is the latest export, then the larger value, then the
-    smaller location id.  Rows without a code make no entry.
+    smaller location id.  Pairs, entries and maxima all derive from this
+    one aggregate, so a plan that needs several of them scans and shuffles
+    the export once and reuses the exchange.
     """
-    chosen = (
-        slice_rows.filter(F.col("iso3_code").isNotNull())
-        .groupBy(*PAIR, "iso3_code")
-        .agg(
-            F.max_by(
-                F.struct("val", "location_name"),
-                F.struct("exported_at", "val", (-F.col("location_id")).alias("neg_id")),
-            ).alias("e")
-        )
+    return slice_rows.groupBy(*PAIR, "iso3_code").agg(
+        F.max_by(
+            F.struct("val", "location_name"),
+            F.struct("exported_at", "val", (-F.col("location_id")).alias("neg_id")),
+        ).alias("e")
     )
+
+
+def pairs_of_groups(groups: DataFrame, measures: tuple[str, ...] = MAP_MEASURES) -> DataFrame:
+    """``map_pairs`` computed from ``slice_groups`` (the same names occur)."""
+    return map_pairs(groups.select(*PAIR), measures)
+
+
+def nested_lookup_entries(slice_rows: DataFrame, grouped: bool = False) -> DataFrame:
+    """One rounded value and name per pair and place code.
+
+    The chosen row is the latest export, then the larger value, then the
+    smaller location id.  Rows without a code make no entry.  With
+    ``grouped`` the input is already ``slice_groups``.
+    """
+    groups = slice_rows if grouped else slice_groups(slice_rows)
+    chosen = groups.filter(F.col("iso3_code").isNotNull())
     return chosen.select(
         *PAIR,
         "iso3_code",

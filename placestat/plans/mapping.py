@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from placestat.operators import choropleth as C
@@ -29,8 +30,11 @@ class MapInputs:
 
 def map_inputs(spark: SparkSession, data_dir: str) -> MapInputs:
     rows = C.map_slice_rows(read_export(spark, data_dir), read_registry(spark, data_dir))
-    pairs = C.map_pairs(rows)
-    entries = C.nested_lookup_entries(rows)
+    # Small (pairs x place codes) and read by pairs, entries and maxima alike:
+    # kept so that the export is scanned once.
+    groups = C.slice_groups(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = C.pairs_of_groups(groups)
+    entries = C.nested_lookup_entries(groups, grouped=True)
     return MapInputs(pairs, entries, C.slice_max(pairs, entries))
 
 

@@ -171,9 +171,9 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     )
 
     dim = store.read(RS.DIM_LOCATION)
-    rows = C.map_slice_rows(export, dim)
-    pairs = C.map_pairs(rows)
-    entries = C.nested_lookup_entries(rows)
+    groups = C.slice_groups(C.map_slice_rows(export, dim)).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = C.pairs_of_groups(groups)
+    entries = C.nested_lookup_entries(groups, grouped=True)
     maxima = C.slice_max(pairs, entries)
     scanned = B.geojson_scan(MP.boundary_features(spark, data_dir))
     shapes = scanned.select("feature_id", "iso3_code", "geometry_type").join(
