@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,7 +111,10 @@ def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
     two names among the good rows (the primary-key check).
     """
     good = good_rows(export)
-    pairs = D.dimension_pairs(good)
+    # Distinct (dimension, id, name) triples are bounded by the six
+    # vocabularies; kept so that the key check and the six dimension writes
+    # share one pass over the export.
+    pairs = D.dimension_pairs(good).persist(StorageLevel.MEMORY_AND_DISK)
     dims = {dim_name(w): D.dimension_table(pairs, w) for w, _, _ in DIMENSIONS}
     violations = D.check_primary_key(pairs)
     facts = with_dense_id(fact_rows(good), "fact_id").select(
