@@ -225,16 +225,18 @@ def run_incremental_load(
         F.count("*").alias("rows_read"),
         F.sum(F.when(is_good(), 1).otherwise(0)).cast("bigint").alias("rows_loaded"),
         F.sum(F.when(is_good(), 0).otherwise(1)).cast("bigint").alias("rows_rejected"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     n_files = per_file.count()
     if n_files == 0:
+        per_file.unpersist()
         return 0
     good = good_rows(pending)
     start = 0
     if store.exists(FACT_TABLE):
         start = store.read(FACT_TABLE, FACT_SCHEMA).agg(F.max("fact_id")).first()[0] or 0
     facts = with_dense_id(fact_rows(good), "fact_id", start).select("fact_id", *FACT_COLUMNS)
-    new_dims = _new_dimension_rows(good)
+    # One row per dimension id: kept so the six appends share one pass.
+    new_dims = _new_dimension_rows(good).persist(StorageLevel.MEMORY_AND_DISK)
     tx = store.transaction()
     for w, i, n in DIMENSIONS:
         name = dim_name(w)
@@ -248,9 +250,13 @@ def run_incremental_load(
     tx.append(FACT_TABLE, facts)
     tx.append(QUARANTINE, bad_rows(pending))
     tx.append(LEDGER, per_file)
-    if fail_before_commit:
-        raise RuntimeError("stopped before commit")
-    tx.commit()
+    try:
+        if fail_before_commit:
+            raise RuntimeError("stopped before commit")
+        tx.commit()
+    finally:
+        new_dims.unpersist()
+        per_file.unpersist()
     return n_files
 
 
