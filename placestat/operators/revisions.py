@@ -5,10 +5,10 @@ row of a grain is the one with the latest ``exported_at``; ties go to the
 larger val, upper and lower, then to the smaller source file (and, for a
 stable result, the smaller names).
 
-The rows are hash-partitioned once on the grain; both aggregation levels
-(per grain and export time, then per grain) run on that partitioning, so
-the job shuffles the export a single time.  Grains are fine-grained, so no
-partition is hot even when one place or cause holds many rows.
+Two aggregation levels: per grain and export time, then per grain.  The
+first combines rows map-side before its shuffle, so repeated copies of one
+row -- even a third of the export -- collapse inside their own tasks and
+never meet in one; the second shuffles only one row per grain version.
 """
 
 from __future__ import annotations
@@ -65,9 +65,8 @@ def _unpack(df: DataFrame, extra: list[str], columns: tuple[str, ...] = PAYLOAD)
     return df.select(*GRAIN, *[F.col(f"w.{c}").alias(c) for c in columns], *extra)
 
 
-def prepared_good_rows(export: DataFrame, repartition: bool = True) -> DataFrame:
-    good = good_rows(export).withColumn("year", F.col("year").cast("smallint"))
-    return good.repartition(*GRAIN) if repartition else good
+def prepared_good_rows(export: DataFrame) -> DataFrame:
+    return good_rows(export).withColumn("year", F.col("year").cast("smallint"))
 
 
 def versions(good: DataFrame) -> DataFrame:
@@ -77,9 +76,9 @@ def versions(good: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(export: DataFrame, repartition: bool = True) -> DataFrame:
+def current_rows(export: DataFrame) -> DataFrame:
     """Current row of every grain among good rows, with ``n_versions``."""
-    per_version = versions(prepared_good_rows(export, repartition))
+    per_version = versions(prepared_good_rows(export))
     per_grain = per_version.groupBy(*GRAIN).agg(
         F.max_by(F.col("w"), F.col("exported_at")).alias("w"),
         F.count("*").cast("int").alias("n_versions"),
@@ -93,7 +92,7 @@ def upsert_view(current: DataFrame) -> DataFrame:
 
 def grain_versions(export: DataFrame) -> DataFrame:
     """Distinct (grain, exported_at) of good rows."""
-    return prepared_good_rows(export, repartition=False).select(*GRAIN, "exported_at").distinct()
+    return prepared_good_rows(export).select(*GRAIN, "exported_at").distinct()
 
 
 def merge_current(
