@@ -131,6 +131,19 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*folders)
 
+    def create_views(self, prefix: str = "") -> list[str]:
+        """Register every stored table that holds data as a temporary view
+        named ``prefix + table``, so ``spark.sql`` can query the store as of
+        its latest commit.  Returns the view names."""
+        names = []
+        for table, folders in sorted(self.snapshot().items()):
+            if table.startswith(MARK_PREFIX) or not folders:
+                continue
+            view = f"{prefix}{table}"
+            self.spark.read.parquet(*folders).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     def transaction(self) -> "Transaction":
         return Transaction(self)
 

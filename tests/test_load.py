@@ -47,6 +47,22 @@ def test_clean_load_writes_all_tables(spark, workdir):
     assert dict(store.read("dim_cause").first().asDict()) == {"cause_id": 5, "cause_name": "Cause five"}
 
 
+def test_stored_tables_answer_sql(spark, workdir):
+    rows = [_row(), _row(val=3.0), _row(location_id=11, location_name="Beta")]
+    store = TableStore(spark, workdir)
+    L.run_star_load(spark.createDataFrame(rows, EXPORT_SCHEMA), store)
+    views = store.create_views(prefix="t_")
+    assert "t_fact_disease_burden" in views and "t_dim_location" in views
+    got = spark.sql(
+        """
+        SELECT l.location_name, count(*) AS n
+        FROM t_fact_disease_burden f JOIN t_dim_location l USING (location_id)
+        GROUP BY l.location_name
+        """
+    ).collect()
+    assert sorted(tuple(r) for r in got) == [("Alpha", 2), ("Beta", 1)]
+
+
 def test_key_violation_writes_nothing(spark, workdir):
     rows = [_row(), _row(cause_name="Cause five ")]
     export = spark.createDataFrame(rows, EXPORT_SCHEMA)
