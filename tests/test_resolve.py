@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from placestat.functions.text import fold_name
 from placestat.operators.resolve import (
     containments,
@@ -15,6 +17,7 @@ from placestat.operators.resolve import (
 )
 from placestat.plans.resolution import DIM_LOCATION, run_code_resolution
 from placestat.sources.store import TableStore
+from placestat.sources.tables import read_table
 
 ALIAS_SCHEMA = "code string, alias string, alias_kind string, priority int"
 OVERRIDE_SCHEMA = "name string, code string"
@@ -95,21 +98,14 @@ def test_containments_match_brute_force(spark):
     assert got == want
 
 
-def test_fuzzy_match_matches_brute_force(spark):
-    rng = random.Random(11)
-    syllables = ["ra", "to", "ni", "ger", "ia", "land", "mar", "vo"]
-
-    def name():
-        return "".join(rng.choice(syllables) for _ in range(rng.randint(1, 4)))
-
-    names = sorted({name().title() for _ in range(60)}) + ["  " + name().upper() + " "]
-    aliases = [(f"C{i:02d}", name(), "official", rng.randint(1, 3)) for i in range(30)]
-    got = _match(spark, names, aliases)
+def _brute_force_best(names, aliases):
+    """Best (code, method, alias) per name by comparing every pair."""
+    folded_aliases = [(code, alias, prio, fold_name(alias)) for code, alias, _, prio in aliases]
+    out = {}
     for n in names:
         nn = fold_name(n)
         best = None
-        for code, alias, _, prio in aliases:
-            na = fold_name(alias)
+        for code, alias, prio, na in folded_aliases:
             if not nn or not na:
                 continue
             if nn == na:
@@ -121,10 +117,50 @@ def test_fuzzy_match_matches_brute_force(spark):
             else:
                 continue
             best = key if best is None or key < best else best
-        if best is None:
-            assert got[n] == (None, None, None), n
-        else:
-            assert got[n] == (best[4], "exact" if best[0] == 0 else "contains", best[5]), n
+        out[n] = (None, None, None) if best is None else (
+            best[4], "exact" if best[0] == 0 else "contains", best[5]
+        )
+    return out
+
+
+def test_fuzzy_match_matches_brute_force(spark):
+    rng = random.Random(11)
+    syllables = ["ra", "to", "ni", "ger", "ia", "land", "mar", "vo"]
+
+    def name():
+        return "".join(rng.choice(syllables) for _ in range(rng.randint(1, 4)))
+
+    names = sorted({name().title() for _ in range(60)}) + ["  " + name().upper() + " "]
+    aliases = [(f"C{i:02d}", name(), "official", rng.randint(1, 3)) for i in range(30)]
+    got = _match(spark, names, aliases)
+    want = _brute_force_best(names, aliases)
+    for n in names:
+        assert got[n] == want[n], n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fuzzy_match_on_tables_matches_brute_force(spark, request, folder):
+    from placestat.plans import resolution
+
+    data_dir = request.getfixturevalue(folder)
+    names = [
+        r[0]
+        for r in read_table(spark, data_dir, "burden_rows").select("location_name").distinct().collect()
+    ]
+    aliases = [
+        tuple(r)
+        for r in read_table(spark, data_dir, "place_aliases")
+        .select("code", "alias", "alias_kind", "priority")
+        .collect()
+    ]
+    got = {
+        r["location_name"]: (r["code"], r["method"], r["alias"])
+        for r in resolution.fuzzy_name_match(spark, data_dir).collect()
+    }
+    assert set(got) == set(names)
+    want = _brute_force_best([n for n in names if n is not None], aliases)
+    for n, w in want.items():
+        assert got[n] == w, n
 
 
 def _resolution_inputs(spark, names):
@@ -177,3 +213,35 @@ def test_update_overwrites_every_code(spark, workdir):
     assert res.updated
     rows = {r["location_name"]: r["iso3_code"] for r in store.read(DIM_LOCATION).collect()}
     assert rows == {"Niger": "NER", "Côte d'Ivoire": "CIV"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_resolve_codes_on_tables_matches_brute_force(spark, request, folder):
+    from placestat.plans import resolution
+
+    data_dir = request.getfixturevalue(folder)
+    registry = read_table(spark, data_dir, "location_registry").collect()
+    overrides = {
+        r["name"]: r["code"] for r in read_table(spark, data_dir, "name_overrides").collect()
+    }
+    aliases = [
+        tuple(r)
+        for r in read_table(spark, data_dir, "place_aliases")
+        .select("code", "alias", "alias_kind", "priority")
+        .collect()
+    ]
+    fuzzy = _brute_force_best([r["location_name"] for r in registry], aliases)
+    want = sorted(
+        (
+            r["location_id"],
+            r["location_name"],
+            *(
+                (overrides[r["location_name"]], "override")
+                if r["location_name"] in overrides
+                else fuzzy[r["location_name"]][:2]
+            ),
+        )
+        for r in registry
+    )
+    got = sorted(tuple(r) for r in resolution.resolve_codes(spark, data_dir).collect())
+    assert got == want
