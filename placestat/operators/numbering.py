@@ -6,7 +6,10 @@ tagged with its partition and its position inside the partition
 bits and the position in the lower 33).  Per-partition counts, one row per
 partition, give each partition an offset; the ids are offset + position + 1.
 The ids are dense and unique whatever the row order inside a partition,
-so a recomputed task still yields a valid numbering.
+so a recomputed task still yields a valid numbering.  The input is read
+twice (counts, then ids), so both reads must see the same rows in each
+partition: true of file scans and of hash-partitioned shuffle output, whose
+partition contents do not depend on task timing.
 """
 
 from __future__ import annotations

@@ -34,6 +34,20 @@ def test_dense_ids_over_many_partitions(spark):
     assert sorted(ids) == list(range(101, 1104))
 
 
+def test_dense_ids_after_a_skewed_shuffle(spark):
+    # A third of the rows share one key; adaptive execution coalesces the
+    # 200 shuffle partitions, and both reads of the input must agree.
+    df = spark.range(0, 60000, numPartitions=13).withColumn(
+        "k", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    )
+    shuffled = df.repartition(200, "k").filter(F.col("id") % 7 != 0)
+    n = shuffled.count()
+    stats = with_dense_id(shuffled, "fid").agg(
+        F.count("*"), F.countDistinct("fid"), F.min("fid"), F.max("fid")
+    ).first()
+    assert tuple(stats) == (n, n, 1, n)
+
+
 def test_clean_load_writes_all_tables(spark, workdir):
     rows = [_row(), _row(val=3.0), _row(val=3.0), _row(location_id=11, location_name="Beta"), _row(val=None)]
     export = spark.createDataFrame(rows, EXPORT_SCHEMA)
