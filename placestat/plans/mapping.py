@@ -92,8 +92,14 @@ def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.simplify_boundaries(B.geojson_scan(boundary_features(spark, data_dir)))
 
 
-def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.geojson_export(B.geojson_scan(boundary_features(spark, data_dir)))
+def geojson_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One GeoJSON Feature per boundary, also written one per line below
+    ``out_dir`` (a fresh folder below the shared checkpoint folder when not
+    given)."""
+    features = G.geojson_export(B.geojson_scan(boundary_features(spark, data_dir)))
+    target = out_dir or new_work_dir(spark, "geojson")
+    G.write_feature_lines(features, f"{target}/boundaries_geojsonl")
+    return features
 
 
 def write_map_files(

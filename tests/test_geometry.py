@@ -123,3 +123,13 @@ def test_rate_map_covers_every_feature_in_every_pair(spark, sf001, workdir):
     lines = spark.read.text(f"{workdir}/boundaries_geojsonl").collect()
     assert len(lines) == n_features
     assert all(json.loads(line.value)["type"] == "Feature" for line in lines)
+
+
+def test_geojson_export_job_writes_one_feature_per_line(spark, sf001, workdir):
+    returned = mapping.geojson_export(spark, sf001, out_dir=workdir)
+    lines = spark.read.text(f"{workdir}/boundaries_geojsonl").collect()
+    written = sorted(json.dumps(json.loads(r["value"]), sort_keys=True) for r in lines)
+    want = sorted(json.dumps(json.loads(r["feature_json"]), sort_keys=True) for r in returned.collect())
+    assert written == want
+    n_features = spark.read.parquet(f"{sf001}/boundary_features.parquet").count()
+    assert len(written) == n_features
