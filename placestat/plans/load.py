@@ -102,6 +102,22 @@ class StarLoad:
     quarantine: DataFrame
     key_violations: DataFrame
     written: bool
+    # (table_name, n_rows): rows read from the export and rows now stored per
+    # table; only the export row when nothing was written.
+    row_counts: DataFrame
+
+
+def stored_row_counts(export: DataFrame, store: TableStore | None, names: list[str]) -> DataFrame:
+    """Rows read from the export and rows stored in each named table."""
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count("*").alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows"
+        )
+
+    out = counted(export, "export")
+    for name in names if store is not None else []:
+        out = out.unionByName(counted(store.read(name), name))
+    return out
 
 
 def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
@@ -131,7 +147,9 @@ def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
             tx.overwrite(QUARANTINE, quarantine)
         written = True
         facts = store.read(FACT_TABLE)
-    return StarLoad(facts, dims, quarantine, violations, written)
+    stored = [*dims, FACT_TABLE, QUARANTINE] if written else []
+    counts = stored_row_counts(export, store if written else None, stored)
+    return StarLoad(facts, dims, quarantine, violations, written, counts)
 
 
 def row_counts(export: DataFrame) -> DataFrame:

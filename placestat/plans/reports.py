@@ -159,8 +159,14 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     export = read_export(spark, data_dir)
     load = LD.run_star_load(export, store)
     n_violations = load.key_violations.count()
+    counts = ", ".join(f"{r['table_name']} {r['n_rows']}" for r in load.row_counts.collect())
     steps.append(
-        (2, "load_star_schema", "written" if load.written else "blocked", f"{n_violations} key violations")
+        (
+            2,
+            "load_star_schema",
+            "written" if load.written else "blocked",
+            f"{n_violations} key violations; rows: {counts}",
+        )
     )
 
     res = RS.run_code_resolution(

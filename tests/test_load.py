@@ -59,6 +59,9 @@ def test_clean_load_writes_all_tables(spark, workdir):
     assert store.read(L.QUARANTINE).count() == 1
     assert store.read("dim_location").count() == 2
     assert dict(store.read("dim_cause").first().asDict()) == {"cause_id": 5, "cause_name": "Cause five"}
+    counts = {r["table_name"]: r["n_rows"] for r in result.row_counts.collect()}
+    assert counts["export"] == 5 and counts[L.FACT_TABLE] == 4 and counts[L.QUARANTINE] == 1
+    assert counts["dim_location"] == 2 and len(counts) == 9
 
 
 def test_stored_tables_answer_sql(spark, workdir):
