@@ -63,6 +63,9 @@ class _Fs:
             return False
         return True
 
+    def delete_tree(self, p: str) -> None:
+        self._fs.delete(self._Path(p), True)
+
     def read_text(self, p: str) -> str:
         reader = self._jio.BufferedReader(
             self._jio.InputStreamReader(self._fs.open(self._Path(p)), "UTF-8")
@@ -161,7 +164,9 @@ class Transaction:
     """Writes to several tables that become visible together on commit.
 
     Used as a context manager, it commits when the block ends without an
-    exception and leaves the store unchanged otherwise.
+    exception and leaves the store unchanged otherwise, removing the data
+    folders it wrote itself.  (A process that dies before committing leaves
+    its folders unreferenced; readers never see them.)
     """
 
     def __init__(self, store: TableStore):
@@ -169,12 +174,22 @@ class Transaction:
         self.base = store.commit_number()
         self._tables = store.snapshot(self.base)
         self._changed = False
+        self._written: list[str] = []
 
     def _write(self, name: str, df: DataFrame) -> str:
         folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
+        self._written.append(folder)
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
+    def discard(self) -> None:
+        """Drop the uncommitted writes of this transaction."""
+        for folder in self._written:
+            self.store._fs.delete_tree(folder)
+        self._written = []
+        self._tables = self.store.snapshot(self.base)
+        self._changed = False
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         self._tables[name] = [self._write(name, df)]
         self._changed = True
@@ -216,11 +231,18 @@ class Transaction:
         ):
             raise RuntimeError("another job committed to the store first; rerun this job")
         self._changed = False
+        self._written = []
         return number
 
     def __enter__(self) -> "Transaction":
         return self
 
     def __exit__(self, exc_type, exc, tb) -> None:
-        if exc_type is None:
+        if exc_type is not None:
+            self.discard()
+            return
+        try:
             self.commit()
+        except BaseException:
+            self.discard()
+            raise

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -166,3 +167,18 @@ def test_star_load_on_tables_numbers_every_good_row(spark, sf001, workdir):
     n_good = good_rows(read_export(spark, sf001)).count()
     stats = facts.agg(F.count("*"), F.countDistinct("fact_id"), F.min("fact_id"), F.max("fact_id")).first()
     assert tuple(stats) == (n_good, n_good, 1, n_good)
+
+
+def test_failed_transaction_leaves_nothing(spark, workdir):
+    store = TableStore(spark, workdir)
+    store.overwrite("t", spark.range(3))
+    before = store.snapshot()
+    with pytest.raises(RuntimeError):
+        with store.transaction() as tx:
+            tx.append("t", spark.range(5))
+            tx.overwrite("u", spark.range(2))
+            raise RuntimeError("stopped")
+    assert store.snapshot() == before and store.read("t").count() == 3
+    kept = {os.path.basename(p) for p in before["t"]}
+    assert set(os.listdir(os.path.join(workdir, "t"))) == kept
+    assert not os.path.exists(os.path.join(workdir, "u")) or not os.listdir(os.path.join(workdir, "u"))
