@@ -107,7 +107,12 @@ def split_words(texts: pa.Array, kind: str = SPACED, lower: bool = False) -> Wor
     """Find and hash the words; ``lower`` takes A-Z as a-z."""
     data, text_start = text_bytes(texts)
     start, end = runs(word_bytes(kind)[data], text_start)
+    hashed = hash_runs(data, start, end, lower)
+    return Words(data, text_start, hashed, start, end, np.searchsorted(start, text_start))
 
+
+def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash the bytes ``start[i]:end[i]``, for runs in order that don't overlap."""
     value = np.arange(256, dtype=np.uint64)
     if lower:
         value[0x41:0x5B] += np.uint64(0x20)
@@ -127,7 +132,7 @@ def split_words(texts: pa.Array, kind: str = SPACED, lower: bool = False) -> Wor
         first, last = start[at:to] - low, end[at:to] - low
         hashed[at:to] = (total[last] - total[first]) * down[first]
         at = to
-    return Words(data, text_start, mix(hashed), start, end, np.searchsorted(start, text_start))
+    return mix(hashed)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
