@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestat.llm.tables import stored, table, unused_name
-from placestat.llm.words import PLAIN, covered, lists, ranges, runs, split_words, text_function, whole_windows
+from placestat.llm.words import PLAIN, covered, lists, ranges, runs, split_words, text_function, whole_windows, without_words
 
 #: Consecutive words that make a leak; a shorter item leaks as a whole.
 WINDOW = 10
@@ -168,15 +168,9 @@ def leak_finder(phrases: Phrases, shard_bytes: int = SHARD_BYTES):
         start, end = runs(hits, found.first)
         first = np.searchsorted(start, found.first)
         owner = np.repeat(np.arange(len(texts)), np.diff(first))
-        rest: list[str | None] = [None] * len(texts)
-        for t in np.unique(owner):
-            cut = slice(first[t], first[t + 1])
-            kept_from = np.append(found.text_start[t], found.end[end[cut] - 1])
-            kept_to = np.append(found.start[start[cut]], found.text_start[t + 1])
-            rest[t] = b"".join(found.data[a:b].tobytes() for a, b in zip(kept_from, kept_to, strict=True)).decode()
         spans = pa.StructArray.from_arrays([pa.array(start - found.first[owner]), pa.array(end - found.first[owner])], ["start", "stop"])
         names = pa.array([sorted(i for i in own if i is not None) for own in items], pa.list_(pa.string()))
-        return pa.StructArray.from_arrays([pa.array(np.diff(found.first)), lists(spans, first), names, pa.array(rest, pa.string())], ["n_words", "spans", "items", "rest"])
+        return pa.StructArray.from_arrays([pa.array(np.diff(found.first)), lists(spans, first), names, pa.array(without_words(found, start, end), pa.string())], ["n_words", "spans", "items", "rest"])
 
     return text_function(find, FOUND_TYPE, shard_bytes)
 

@@ -182,3 +182,19 @@ def runs(flags: np.ndarray, edges: np.ndarray | None = None) -> tuple[np.ndarray
 def lists(values: pa.Array, first: np.ndarray) -> pa.ListArray:
     """Arrow lists of consecutive values; list ``i`` holds ``first[i]:first[i + 1]``."""
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), values)
+
+
+def without_words(found: Words, start: np.ndarray, end: np.ndarray) -> list[str | None]:
+    """Texts without some runs of words, and None for texts that lose nothing.
+
+    Run ``i`` has the words ``start[i]:end[i]``; runs are in order and each lies
+    in one text.  What stands between words is kept.
+    """
+    rest: list[str | None] = [None] * (len(found.first) - 1)
+    first = np.searchsorted(start, found.first)
+    for t in np.flatnonzero(np.diff(first)).tolist():
+        cut = slice(first[t], first[t + 1])
+        kept_from = np.append(found.text_start[t], found.end[end[cut] - 1])
+        kept_to = np.append(found.start[start[cut]], found.text_start[t + 1])
+        rest[t] = b"".join(found.data[a:b].tobytes() for a, b in zip(kept_from, kept_to, strict=True)).decode()
+    return rest
