@@ -1,15 +1,10 @@
 """Dense row numbering without a single-partition window.
 
-A global ``row_number()`` moves every row to one task.  Instead each row is
-tagged with its partition and its position inside the partition
-(``monotonically_increasing_id`` keeps the partition index in the upper 31
-bits and the position in the lower 33).  Per-partition counts, one row per
-partition, give each partition an offset; the ids are offset + position + 1.
-The ids are dense and unique whatever the row order inside a partition,
-so a recomputed task still yields a valid numbering.  The input is read
-twice (counts, then ids), so both reads must see the same rows in each
-partition: true of file scans and of hash-partitioned shuffle output, whose
-partition contents do not depend on task timing.
+A global ``row_number()`` moves every row to one task.  Here the rows are written
+once to a folder below the shared checkpoint folder and numbered from these files:
+each file starts where the ones before it end, and a row adds its place in the
+file.  Counting and numbering read the same files, so no row is lost or numbered
+twice however the input was shuffled.
 """
 
 from __future__ import annotations
@@ -17,21 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
+from placestat.session import new_work_dir
 
 
 def with_dense_id(df: DataFrame, name: str, start: int | Column = 0) -> DataFrame:
     """Add column ``name`` numbering the rows ``start + 1 .. start + n``."""
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
-    )
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    # One row per input partition: a small, bounded table.
-    order = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select("_pid", (F.sum("_n").over(order) - F.col("_n")).alias("_offset"))
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), _POSITION_BITS)
+    path = new_work_dir(df.sparkSession, "numbering")
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    # One row per file.
+    counts = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_pid", "inner").withColumn(
-        name, (start_col + F.col("_offset") + local + F.lit(1)).cast("bigint")
-    )
-    return numbered.drop("_pid", "_pos", "_offset")
+    number = (start_col + F.col("_offset") + F.col("_place") + 1).cast("bigint")
+    return rows.join(offsets, "_file").withColumn(name, number).drop("_file", "_place", "_offset")

@@ -182,3 +182,21 @@ def test_failed_transaction_leaves_nothing(spark, workdir):
     kept = {os.path.basename(p) for p in before["t"]}
     assert set(os.listdir(os.path.join(workdir, "t"))) == kept
     assert not os.path.exists(os.path.join(workdir, "u")) or not os.listdir(os.path.join(workdir, "u"))
+
+
+def test_loads_after_shuffles_lose_no_row(spark, sf0001, workdir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        store = TableStore(spark, f"{workdir}/store")
+        export = spark.read.parquet(f"{sf0001}/burden_rows.parquet")
+        for _ in range(3):
+            L.run_incremental_load(export, store, max_files=5)
+        facts = store.read(L.FACT_TABLE).agg(F.count("*"), F.countDistinct("fact_id"), F.min("fact_id"), F.max("fact_id")).first()
+        loaded = L.loaded_files(store).agg(F.sum("rows_loaded")).first()[0]
+        assert tuple(facts) == (loaded, loaded, 1, loaded)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
