@@ -25,6 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ PERCENT = 75
 #: Words in a shingle.
 SHINGLE = 5
 #: Counters of shingle frequencies; their number doesn't depend on the data.
-COUNTER_BITS = 18
+COUNTER_BITS = 21
+#: Counters summed in one row.
+COUNTER_BLOCK = 1 << 14
 #: A list expected to be longer than this is dealt to several tasks.
 LIST_ROWS = 20_000
 #: No larger set is light, whatever its lists cost.
@@ -80,22 +83,32 @@ def _named(texts: pa.Array) -> pa.Array:
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of this task have a shingle in each counter."""
+    """How many texts of this task have a shingle in each counter, 65,535 at most."""
     total = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
         for piece in pieces(batch.column(0)):
             value, _ = shingle_sets(batch.column(0)[piece])
             total += np.bincount((value >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-    slot = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(slot), pa.array(total[slot])], ["slot", "n"])
+    blocks = np.minimum(total, 65_535).astype(np.uint16).reshape(-1, COUNTER_BLOCK)
+    yield pa.record_batch([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])], ["block", "counts"])
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+    yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["block", "counts"])
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """Frequencies of all shingles, summed in a fixed number of counters."""
-    rows = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(1 << COUNTER_BITS, np.int64)
-    total[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return total
+    schema = "block int, counts binary"
+    rows = texts.mapInArrow(_count_shingles, schema).repartition("block").mapInArrow(_sum_counts, schema).collect()
+    total = np.zeros((1 << COUNTER_BITS) // COUNTER_BLOCK * COUNTER_BLOCK, np.int64).reshape(-1, COUNTER_BLOCK)
+    for row in rows:
+        total[row.block] = np.frombuffer(row.counts, np.int64)
+    return np.minimum(total.ravel(), 2**32 - 1).astype(np.uint32)
 
 
 def least_overlap(size: int, other: int, percent: int = PERCENT) -> int:
@@ -137,7 +150,7 @@ def _list_entries(counts: np.ndarray, boundary: int):
     ``rest`` is how many of its shingles may be shared beyond the lists.  A
     list that is expected to be long is dealt in parts.
     """
-    usual = 2 * counts.mean()
+    usual = 2 * float(counts.mean())
 
     def heavy_entries(value: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
         size = np.diff(first)
@@ -145,7 +158,7 @@ def _list_entries(counts: np.ndarray, boundary: int):
         order = np.lexsort((value, frequency, np.repeat(np.arange(len(size)), size)))
         taken = size[chosen] - least_partner(size[chosen]) + 1
         at = order[ranges(first[chosen], taken)]
-        parts = np.maximum(0, frequency[at] - usual) // LIST_ROWS
+        parts = np.maximum(0.0, frequency[at] - usual) // LIST_ROWS
         rest = np.where(size[chosen] > boundary, size[chosen] - taken, size[chosen])
         return value[at], np.repeat(chosen, taken), np.repeat(rest, taken), parts.astype(np.int64)
 
@@ -226,19 +239,28 @@ def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(name[own]), lists(pa.array(shingles), ends)], ["set", "shingles"])
 
     sets = texts.mapInArrow(members, "set long, shingles array<long>").groupBy("set").agg(F.first("shingles").alias("shingles"))
+    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
     found = pairs.join(sets.withColumnsRenamed({"set": "high", "shingles": "a"}), "high")
     found = found.join(sets.withColumnsRenamed({"set": "low", "shingles": "b"}), "low")
     common = F.size(F.array_intersect("a", "b"))
-    return found.filter(common * (100 + PERCENT) >= (F.size("a") + F.size("b")) * PERCENT).select("high", "low")
+    found = found.filter(common * (100 + PERCENT) >= (F.size("a") + F.size("b")) * PERCENT)
+    found = stored(found.select("high", "low"), "linked")
+    sets.unpersist()
+    return found
 
 
 def grouped_sets(texts: DataFrame) -> DataFrame:
     """For each set that is linked with a smaller-named one: ``node`` and ``root``."""
     entries = shared_lists(texts)
+    # Each set is compared with the least set of its lists, and with the one
+    # that is the least of most of them.
     hubs = entries.groupBy("key").agg(F.min(F.struct("set", "size")).alias("hub"))
-    pair = [F.greatest("set", "hub.set").alias("high"), F.least("set", "hub.set").alias("low")]
     near = (F.col("set") != F.col("hub.set")) & similar_sizes(F.col("size"), F.col("hub.size"))
-    tested = stored(entries.join(hubs, "key").filter(near).select(*pair).distinct(), "hubs")
+    hubs = entries.join(hubs, "key").filter(near).groupBy("set", F.col("hub.set").alias("hub")).count()
+    hubs = hubs.groupBy("set").agg(F.min("hub").alias("least"), F.max_by("hub", F.struct("count", "hub")).alias("usual"))
+    hubs = hubs.select("set", F.explode(F.array_distinct(F.array("least", "usual"))).alias("hub"))
+    pair = [F.greatest("set", "hub").alias("high"), F.least("set", "hub").alias("low")]
+    tested = stored(hubs.select(*pair).distinct(), "hubs")
     groups = components(linked(texts, tested))
 
     # What one list still has in different groups is compared pair by pair,

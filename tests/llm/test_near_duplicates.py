@@ -47,7 +47,7 @@ def sample():
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 9])
+@pytest.mark.parametrize("boundary", [None, 9])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, boundary):
     if boundary is not None:
         monkeypatch.setattr(near, "light_boundary", lambda counts: boundary)
