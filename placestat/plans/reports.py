@@ -39,8 +39,16 @@ from placestat.sources.tables import (
 )
 
 
+#: The year that the report pages show.
+REPORT_YEAR = 2023
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.current_rows(read_export(spark, data_dir))
+    """Current rows of the report year; the filter reaches the parquet scan.
+
+    The year belongs to the grain, so no row of another year can replace one.
+    """
+    return RV.current_rows(read_export(spark, data_dir).filter(F.col("year") == REPORT_YEAR))
 
 
 # -- single report queries ---------------------------------------------------------
