@@ -2,7 +2,8 @@
 
 A row of the flat export is *bad* when it cannot be stored in the star
 schema: an estimate or bound is null or NaN, the year does not fit a
-smallint, or a name is longer than its column allows.  Lengths count code
+smallint, an id, a name or the year is missing, or a name is longer than its
+column allows.  Lengths count code
 points without trimming.  Everything else is a *good* row.  Bounds are not
 checked against the estimate here (see ``operators.quality``).
 """
@@ -68,6 +69,8 @@ def is_good() -> Column:
     cond = F.lit(True)
     for c in VALUE_COLUMNS:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
+    for _, id_column, _ in DIMENSIONS:
+        cond = cond & F.col(id_column).isNotNull()
     cond = cond & F.col("year").between(YEAR_MIN, YEAR_MAX)
     for c, limit in NAME_LIMITS.items():
         cond = cond & (F.char_length(c) <= limit)
@@ -76,7 +79,9 @@ def is_good() -> Column:
 
 def broken_rules() -> Column:
     """Array of the names of the rules a row breaks (empty for good rows)."""
-    flagged = [F.when(cond, F.lit(name)) for name, cond in rule_conditions()]
+    needed = ["year", *(column for _, *pair in DIMENSIONS for column in pair)]
+    rules = rule_conditions() + [(f"{column}_missing", F.col(column).isNull()) for column in needed]
+    flagged = [F.when(cond, F.lit(name)) for name, cond in rules]
     return F.filter(F.array(*flagged), lambda x: x.isNotNull())
 
 
@@ -86,4 +91,4 @@ def good_rows(export: DataFrame) -> DataFrame:
 
 def bad_rows(export: DataFrame) -> DataFrame:
     """Bad rows with the rules they broke, for the quarantine table."""
-    return export.filter(~is_good()).withColumn("broken_rules", broken_rules())
+    return export.filter(~F.coalesce(is_good(), F.lit(False))).withColumn("broken_rules", broken_rules())

@@ -4,13 +4,18 @@ Columns bind by their header names, not by position, and are cast to the
 declared export types.  Fields may hold commas, quotes (doubled inside a
 quoted field) and line breaks; an empty field is null, ``NaN`` is NaN.
 Nothing is trimmed or re-encoded, so padded, accented and mis-decoded
-names come back byte for byte.  Files of one read share one header layout.
+names come back byte for byte.  Files of one folder may order their columns
+differently or lack some: each layout is read with its own header.  A value
+that isn't of its column's type becomes null, which the row rules reject.
 Because quoted fields may span lines, each file is parsed by one task; a
 large export should arrive as many files.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +36,29 @@ CSV_OPTIONS = {
 }
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, grouped by their first line."""
+    lines = spark.read.text(path).filter("_metadata.file_block_start = 0")
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    # Paths come back as URLs; the reader takes plain ones.
+    return [[unquote(file) for file in group.files] for group in groups]
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """The export with every column under its name and declared type.
 
     Columns missing from the files (such as the optional population-group
     pair) come back as nulls of their type.
     """
+    layouts = files_by_header(spark, path)
+    if len(layouts) < 2:
+        return _read_layout(spark, path)
+    return reduce(DataFrame.unionByName, (_read_layout(spark, files) for files in layouts))
+
+
+def _read_layout(spark: SparkSession, path: str | list[str]) -> DataFrame:
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
     present = set(raw.columns)
     cols = []

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from placestat.functions.rules import bad_rows, good_rows
 from placestat.sources.export_csv import read_export_csv
 from placestat.sources.tables import EXPORT_SCHEMA
 
@@ -59,3 +62,32 @@ def test_missing_optional_columns_read_as_null(spark, workdir):
     back = read_export_csv(spark, path)
     assert back.filter("population_group_id is not null").count() == 0
     assert back.count() == 6
+
+
+def _write(df, path):
+    df.write.mode("append").option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false"
+    ).csv(path)
+
+
+def test_one_folder_may_mix_column_orders_and_layouts(spark, workdir):
+    df = spark.createDataFrame(_rows(), EXPORT_SCHEMA)
+    path = os.path.join(workdir, "mixed files")
+    _write(df, path)
+    _write(df.select(*reversed(df.columns)), path)
+    _write(df.drop("population_group_id", "population_group_name"), path)
+    back = read_export_csv(spark, path)
+    places = back.groupBy("location_id", "location_name").count().collect()
+    assert sorted((r[0], r[1], r[2]) for r in places) == sorted((r[4], r[5], 3) for r in _rows())
+    assert back.filter("population_group_id = 1").count() == 6
+
+
+def test_malformed_ids_are_bad_rows(spark, workdir):
+    # A made-up id that isn't a number.
+    df = spark.createDataFrame(_rows()[-1:], EXPORT_SCHEMA)
+    path = os.path.join(workdir, "malformed")
+    _write(df.withColumn("cause_id", F.lit("4x1")), path)
+    _write(df.withColumn("sex_name", F.lit(None).cast("string")), path)
+    back = read_export_csv(spark, path)
+    assert good_rows(back).count() == 0
+    assert sorted(r["broken_rules"] for r in bad_rows(back).collect()) == [["cause_id_missing"], ["sex_name_missing"]]
