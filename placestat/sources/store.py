@@ -16,13 +16,15 @@ and then create the next commit file, so:
 * ``append`` adds a folder without rewriting old data, ``overwrite``
   replaces a table's folders with a new one.
 
-Commit files are created with create-if-absent, so two writers cannot both
-commit the same number.  Old data folders stay in place; a table can be
-read as of an earlier commit.
+A commit file is written under another name and then renamed.  Where a
+rename refuses an existing target, as on HDFS, two writers cannot both
+commit the same number; elsewhere let one job write at a time.  Old data
+folders stay in place; a table can be read as of an earlier commit.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +87,15 @@ class _Fs:
 MARK_PREFIX = "@"
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that a stream keeps in its checkpoint folder.
+
+    It stays the same over restarts; a new checkpoint has a new one, also in a
+    folder that held another before.
+    """
+    return json.loads(_Fs(spark, checkpoint).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 class TableStore:
     """Versioned tables below one root folder (see the module docstring)."""
 
@@ -119,11 +130,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return name in self.snapshot()
 
-    def marks(self, name: str) -> set[str]:
-        return set(self.snapshot().get(f"{MARK_PREFIX}{name}", []))
+    def marked(self, name: str, source: str) -> int:
+        """The last number that ``Transaction.mark`` recorded, or -1."""
+        marks = (m.rpartition("=") for m in self.snapshot().get(f"{MARK_PREFIX}{name}", []))
+        return max((int(number) for of, _, number in marks if of == source), default=-1)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        tables = self.snapshot()
+        return self._read(self.snapshot(), name, schema)
+
+    def _read(self, tables: dict[str, list[str]], name: str, schema: T.StructType | None) -> DataFrame:
         if name not in tables:
             raise KeyError(f"table {name!r} does not exist in {self.root}")
         folders = tables[name]
@@ -204,18 +219,19 @@ class Transaction:
         self._tables[name] = [path]
         self._changed = True
 
-    def mark(self, name: str, token: str) -> None:
-        """Record ``token`` under ``name`` in this commit (for example the id of
-        a stream batch), so a replay can tell the work is already stored."""
-        self._tables[f"{MARK_PREFIX}{name}"] = self._tables.get(f"{MARK_PREFIX}{name}", []) + [token]
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A table as it will be after this commit."""
+        return self.store._read(self._tables, name, schema)
+
+    def mark(self, name: str, source: str, number: int) -> None:
+        """Record in this commit how far ``source`` is stored (for example a
+        stream's last batch), so a replay can tell that the work is done.
+        Only the last number of each source is kept."""
+        key = f"{MARK_PREFIX}{name}"
+        others = [m for m in self._tables.get(key, []) if m.rpartition("=")[0] != source]
+        self._tables[key] = [*others, f"{source}={number}"]
         self._changed = True
 
-    def create_if_absent(self, name: str) -> None:
-        """Register an empty table; read it with an explicit schema."""
-        if name not in self._tables:
-            self._tables[name] = []
-            self._changed = True
-
     def commit(self) -> int:
         if not self._changed:
             return self.base
