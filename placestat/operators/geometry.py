@@ -204,7 +204,7 @@ def _simplify_batches(tolerance: float):
 
 
 def simplify_boundaries(scanned: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """Simplified polygons of every feature with geometry.
+    """Simplified polygons of every feature with geometry, also of one without polygons.
 
     ``scanned`` has the columns of ``sources.boundaries.geojson_scan``.
     """
@@ -217,9 +217,10 @@ def simplify_boundaries(scanned: DataFrame, tolerance: float = DEFAULT_TOLERANCE
     regrouped = thinned.groupBy("feature_id").agg(
         F.array_sort(F.collect_list(F.struct("poly_idx", "rings"))).alias("parts")
     )
-    return regrouped.select(
+    simplified = regrouped.select(
         "feature_id", F.transform("parts", lambda p: p.getField("rings")).alias("polygons")
     )
+    return simplified.union(scanned.filter(F.size("polygons") == 0).select("feature_id", "polygons"))
 
 
 def feature_json(iso3_code, geometry_type, polygons):

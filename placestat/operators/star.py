@@ -81,6 +81,17 @@ def star_join(export: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def stored_star(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Stored facts with the names that their stored dimensions give.
+
+    ``dimensions`` maps each dimension word to its table.  Facts whose id is
+    missing from a dimension are dropped.
+    """
+    for word, table in dimensions.items():
+        facts = facts.join(table.select(f"{word}_id", f"{word}_name"), f"{word}_id")
+    return facts.select(*(f"{word}_name" for word in dimensions), "year", "val", "upper", "lower")
+
+
 def star_slice_query(
     star: DataFrame, metric: str = RATE, measures: tuple[str, ...] = MAP_MEASURES
 ) -> DataFrame:

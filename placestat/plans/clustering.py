@@ -25,6 +25,8 @@ from placestat.sources.store import TableStore
 from placestat.sources.tables import read_export, read_registry
 
 ASSIGNMENT_TABLE = "country_cluster"
+REPORT_TABLE = "cluster_report"
+REPORT_SCHEMA = "k int, n_places long, n_incomplete long, mean_silhouette double"
 DEFAULT_K = 4
 SWEEP_KS = list(range(2, 11))
 EXACT_SILHOUETTE_LIMIT = 20000
@@ -40,8 +42,11 @@ class Profiles:
 
 
 def profiles(spark: SparkSession, data_dir: str) -> Profiles:
-    cells = P.profile_cells(read_export(spark, data_dir), read_registry(spark, data_dir))
-    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
+    return profiles_of(read_export(spark, data_dir), read_registry(spark, data_dir))
+
+
+def profiles_of(export: DataFrame, registry: DataFrame) -> Profiles:
+    cells = P.profile_cells(export, registry).persist(StorageLevel.MEMORY_AND_DISK)
     points = P.feature_points(P.standardize(cells)).persist(StorageLevel.MEMORY_AND_DISK)
     return Profiles(cells, points, points.count())
 
@@ -115,21 +120,21 @@ class ClusterReport:
     members: DataFrame
 
 
-def run_clustering(
-    spark: SparkSession, data_dir: str, store: TableStore, k: int = DEFAULT_K
-) -> ClusterReport:
+def run_clustering(export: DataFrame, registry: DataFrame, store: TableStore, k: int = DEFAULT_K) -> ClusterReport:
     """Fit k-means, replace the stored assignment table and report on it.
 
-    Fails, writing nothing, when there are fewer distinct points than k.
+    The number of clustered places, of those dropped as incomplete and the mean
+    silhouette are stored as ``cluster_report``.  Fails, writing nothing, when
+    there are fewer distinct points than k.
     """
-    prof = profiles(spark, data_dir)
+    prof = profiles_of(export, registry)
     fitted = fit(prof, [k])
     assignment = fitted.select("location_id", "cluster_id")
     n_incomplete = P.complete_cases(prof.cells).filter(~F.col("complete")).count()
     sil = silhouettes(prof, fitted, [k])
     mean_sil = sil.agg(F.avg("silhouette")).first()[0]
-    registry = read_registry(spark, data_dir)
     sizes = cluster_sizes(assignment)
+    figures = store.spark.createDataFrame([(k, prof.n_points, n_incomplete, mean_sil)], REPORT_SCHEMA)
     profile = cluster_profile(prof.cells, assignment)
     members = cluster_members(assignment, registry)
     with store.transaction() as tx:
@@ -137,9 +142,11 @@ def run_clustering(
         tx.overwrite("cluster_sizes", sizes)
         tx.overwrite("cluster_profile", profile)
         tx.overwrite("cluster_members", members)
-    return ClusterReport(
-        store.read(ASSIGNMENT_TABLE), n_incomplete, mean_sil, sizes, profile, members
-    )
+        tx.overwrite(REPORT_TABLE, figures)
+    for kept in (prof.cells, prof.points, fitted):
+        kept.unpersist()
+    sizes, profile, members = (store.read(f"cluster_{name}") for name in ("sizes", "profile", "members"))
+    return ClusterReport(store.read(ASSIGNMENT_TABLE), n_incomplete, mean_sil, sizes, profile, members)
 
 
 # -- queries -----------------------------------------------------------------
@@ -157,12 +164,12 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_locations(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     store = TableStore(spark, store_root or new_work_dir(spark, "clusters"))
-    return run_clustering(spark, data_dir, store).assignment
+    return run_clustering(read_export(spark, data_dir), read_registry(spark, data_dir), store).assignment
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profiles(spark, data_dir)
-    n_distinct = K.check_enough_points(prof.points, [1])
+    n_distinct = K.check_enough_points(prof.points, [])
     ks = [k for k in SWEEP_KS if k < prof.n_points and k <= n_distinct]
     if not ks:
         return spark.createDataFrame([], "k int, inertia double, silhouette double")

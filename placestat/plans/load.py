@@ -23,10 +23,11 @@ from placestat.functions.rules import DIMENSIONS, bad_rows, good_rows, is_good
 from placestat.operators import dimensions as D
 from placestat.operators import quality as Q
 from placestat.operators import revisions as R
+from placestat.operators import star as S
 from placestat.operators.numbering import with_dense_id
 from placestat.plans.star import GOOD_CONDITION_SQL, GOOD_ROWS_SQL
 from placestat.session import new_work_dir
-from placestat.sources.store import TableStore
+from placestat.sources.store import TableStore, Transaction
 from placestat.sources.tables import OPTIONAL_EXPORT_COLUMNS, read_export, read_registry
 
 FACT_TABLE = "fact_disease_burden"
@@ -74,6 +75,12 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+#: Columns of the location dimension that other jobs fill in.
+LOCATION_DETAILS = ("region", "iso3_code")
+#: Rows read and stored per table by the last star load.
+LOAD_COUNTS = "load_counts"
+
+
 def dim_name(word: str) -> str:
     return f"dim_{word}"
 
@@ -89,6 +96,19 @@ def drop_optional_columns(export: DataFrame) -> DataFrame:
     return export.drop(*OPTIONAL_EXPORT_COLUMNS)
 
 
+def declared_location(locations: DataFrame, store: TableStore) -> DataFrame:
+    """The location dimension with all its declared columns.
+
+    Region and code of places that the store already has are kept; those of new
+    places are null.
+    """
+    name = dim_name("location")
+    if not store.exists(name):
+        return locations.withColumns({c: F.lit(None).cast("string") for c in LOCATION_DETAILS})
+    known = store.read(name).select("location_id", *LOCATION_DETAILS).dropDuplicates(["location_id"])
+    return locations.join(known, "location_id", "left")
+
+
 def fact_rows(good: DataFrame) -> DataFrame:
     return good.select(
         *[F.col(c).cast("smallint").alias(c) if c == "year" else F.col(c) for c in FACT_COLUMNS]
@@ -107,7 +127,7 @@ class StarLoad:
     row_counts: DataFrame
 
 
-def stored_row_counts(export: DataFrame, store: TableStore | None, names: list[str]) -> DataFrame:
+def stored_row_counts(export: DataFrame, store: Transaction | None, names: list[str]) -> DataFrame:
     """Rows read from the export and rows stored in each named table."""
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count("*").alias("n_rows")).select(
@@ -124,7 +144,8 @@ def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
     """Validate and split the export; write everything or nothing.
 
     Nothing is written when ``store`` is None or when a dimension id has
-    two names among the good rows (the primary-key check).
+    two names among the good rows (the primary-key check).  Otherwise the rows
+    read and stored per table are stored as well, as ``load_counts``.
     """
     good = good_rows(export)
     # Distinct (dimension, id, name) triples are bounded by the six
@@ -142,13 +163,15 @@ def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
     if store is not None and not blocked:
         with store.transaction() as tx:
             for name, df in dims.items():
-                tx.overwrite(name, df)
+                tx.overwrite(name, declared_location(df, store) if name == dim_name("location") else df)
             tx.overwrite(FACT_TABLE, facts)
             tx.overwrite(QUARANTINE, quarantine)
+            tx.overwrite(LOAD_COUNTS, stored_row_counts(export, tx, [*dims, FACT_TABLE, QUARANTINE]))
         written = True
-        facts = store.read(FACT_TABLE)
-    stored = [*dims, FACT_TABLE, QUARANTINE] if written else []
-    counts = stored_row_counts(export, store if written else None, stored)
+        pairs.unpersist()
+        facts, quarantine = store.read(FACT_TABLE), store.read(QUARANTINE)
+        dims = {name: store.read(name) for name in dims}
+    counts = store.read(LOAD_COUNTS) if written else stored_row_counts(export, None, [])
     return StarLoad(facts, dims, quarantine, violations, written, counts)
 
 
@@ -264,6 +287,8 @@ def run_incremental_load(
         )
         if store.exists(name):
             rows = rows.join(store.read(name, schema).select(i), i, "left_anti")
+        if w == "location":
+            rows = rows.withColumns({c: F.lit(None).cast("string") for c in LOCATION_DETAILS})
         tx.append(name, rows)
     tx.append(FACT_TABLE, facts)
     tx.append(QUARANTINE, bad_rows(pending))
@@ -319,6 +344,13 @@ def incremental_export_load(
     return loaded_files(store)
 
 
+def stored_star_join(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the export files that aren't stored yet, then join the stored facts to their dimensions."""
+    store = TableStore(spark, store_root or new_work_dir(spark, "star"))
+    run_incremental_load(read_export(spark, data_dir), store)
+    return S.stored_star(store.read(FACT_TABLE), {w: store.read(dim_name(w)) for w, _, _ in DIMENSIONS})
+
+
 def upsert_revised_estimates(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
@@ -381,6 +413,18 @@ UNION SELECT 'age', CAST(age_id AS BIGINT), age_name FROM {src}
 UNION SELECT 'sex', CAST(sex_id AS BIGINT), sex_name FROM {src}
 """
 
+_LATEST_NAMES_SQL = """
+JOIN (SELECT {word}_id, {word}_name FROM good
+      QUALIFY row_number() OVER (PARTITION BY {word}_id ORDER BY exported_at DESC, {word}_name DESC) = 1
+) {word} ON {word}.{word}_id = f.{word}_id"""
+
+STORED_STAR_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL})
+SELECT cause.cause_name, location.location_name, measure.measure_name, metric.metric_name,
+       age.age_name, sex.sex_name, f.year, f.val, f.upper, f.lower
+FROM good f {"".join(_LATEST_NAMES_SQL.format(word=word) for word, _, _ in DIMENSIONS)}
+"""
+
 EXTRACT_DIMENSION_SQL = _DIMENSION_PAIRS_SQL.format(src="burden_rows")
 
 CHECK_PRIMARY_KEY_SQL = f"""

@@ -1,16 +1,18 @@
 """Report jobs and the end-to-end refresh.
 
-``run_report_refresh`` computes the current rows once, stores them (which
+``store_report_rows`` stores the current rows of the report year once (which
 also cuts the lineage every report table would otherwise repeat), and
-derives all report tables from the stored copy in one commit.
+``refresh_reports`` derives all report tables from them in one commit.
 
 ``run_full_refresh`` runs the whole pipeline in order -- schema creation,
-star load, code resolution, map build and clustering -- and the steps
-share state only through tables of one store.
+star load, code resolution, map build, clustering and reports -- and the
+steps share state only through tables of one store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from pyspark.sql import types as T
 
 from placestat.operators import choropleth as C
 from placestat.operators import geometry as G
-from placestat.operators import profiles as P
 from placestat.operators import reports as RP
 from placestat.operators import revisions as RV
 from placestat.plans import clustering as CL
@@ -109,15 +110,21 @@ def _table_counts(store: TableStore, names) -> DataFrame:
     return out
 
 
-def run_report_refresh(
-    export: DataFrame, registry: DataFrame, clusters: DataFrame, store: TableStore
-) -> DataFrame:
-    """Store the current rows, then all report tables in one commit.
+#: Current rows of the report year, with their names.  The merged facts of
+#: all years are a table of their own.
+REPORT_ROWS = "report_rows"
+
+
+def store_report_rows(export: DataFrame, store: TableStore) -> DataFrame:
+    store.overwrite(REPORT_ROWS, RV.current_rows(export.filter(F.col("year") == REPORT_YEAR)))
+    return store.read(REPORT_ROWS)
+
+
+def refresh_reports(cur: DataFrame, registry: DataFrame, clusters: DataFrame, store: TableStore) -> DataFrame:
+    """Write all report tables of the current rows in one commit.
 
     Returns (table_name, n_rows) of the refreshed tables.
     """
-    store.overwrite(LD.CURRENT, RV.current_rows(export))
-    cur = store.read(LD.CURRENT)
     with store.transaction() as tx:
         tx.overwrite("kpi_totals", RP.kpi_totals(cur))
         tx.overwrite("ranked_causes", RP.ranked_causes(cur))
@@ -130,8 +137,8 @@ def run_report_refresh(
 
 def report_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     store = TableStore(spark, store_root or new_work_dir(spark, "reports"))
-    return run_report_refresh(
-        read_export(spark, data_dir),
+    return refresh_reports(
+        store_report_rows(read_export(spark, data_dir), store),
         read_registry(spark, data_dir),
         read_table(spark, data_dir, STORED_CLUSTERS),
         store,
@@ -152,13 +159,16 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     """Run every stage in order against one store below ``root``.
 
     1. create the store and adopt the stored location dimension;
-    2. load the star schema (blocked, writing nothing, on key violations);
+    2. load the star schema (blocked, leaving it as it was, on key violations);
     3. resolve location codes (left unchanged while a name is unmatched);
-    4. build the rate map from the stored location dimension;
+    4. store the current rows of the report year and build the rate map from
+       them and the location dimension, its files in a new folder;
     5. cluster places and replace the stored assignment table;
     6. refresh the report tables.
 
-    Returns one status row per step.
+    Steps 4 to 6 read the stored current rows, which need no unique names, so
+    they also run after a blocked load.  Returns one status row per step; run
+    again, all tables are replaced.
     """
     steps: list[tuple[int, str, str, str]] = []
     store = RS.stored_dimension(spark, data_dir, f"{root}/warehouse", "refresh")
@@ -184,8 +194,9 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
         (3, "resolve_codes", "updated" if res.updated else "unchanged", f"{res.unmatched.count()} unmatched")
     )
 
-    dim = store.read(RS.DIM_LOCATION)
-    groups = C.slice_groups(C.map_slice_rows(export, dim)).persist(StorageLevel.MEMORY_AND_DISK)
+    dim, cur = store.read(RS.DIM_LOCATION), store_report_rows(export, store)
+    map_dir = f"{root}/map/{uuid.uuid4().hex}"
+    groups = C.slice_groups(C.map_slice_rows(cur, dim)).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = C.pairs_of_groups(groups)
     entries = C.nested_lookup_entries(groups, grouped=True)
     maxima = C.slice_max(pairs, entries)
@@ -193,42 +204,29 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     shapes = scanned.select("feature_id", "iso3_code", "geometry_type").join(
         G.simplify_boundaries(scanned), "feature_id", "left"
     )
-    G.write_feature_lines(G.geojson_export(shapes), f"{root}/map/boundaries_geojsonl")
-    C.lookup_json(pairs, entries).write.json(f"{root}/map/lookup_json")
+    G.write_feature_lines(G.geojson_export(shapes), f"{map_dir}/boundaries_geojsonl")
+    C.lookup_json(pairs, entries).write.json(f"{map_dir}/lookup_json")
     with store.transaction() as tx:
         tx.overwrite("map_rows", C.rate_map_rows(pairs, entries, maxima, B.resolve_column(MP.boundary_features(spark, data_dir))))
         tx.overwrite("map_legend", C.legend_breaks(maxima))
-    steps.append((4, "build_rate_map", "done", f"{root}/map"))
+    groups.unpersist()
+    steps.append((4, "build_rate_map", "done", map_dir))
 
     try:
-        report = _cluster_from_store(spark, export, dim, store)
-        steps.append((5, "cluster_locations", "done", f"silhouette {report:.6f}"))
+        report = CL.run_clustering(cur, dim, store)
+        detail = f"silhouette {report.mean_silhouette:.6f}; {report.n_incomplete} incomplete places dropped"
+        steps.append((5, "cluster_locations", "done", detail))
     except ValueError as err:
         steps.append((5, "cluster_locations", "failed", str(err)))
 
     clusters = store.read(CL.ASSIGNMENT_TABLE) if store.exists(CL.ASSIGNMENT_TABLE) else read_table(
         spark, data_dir, STORED_CLUSTERS
     )
-    counts = run_report_refresh(export, dim, clusters, store)
+    counts = refresh_reports(cur, dim, clusters, store)
     steps.append((6, "report_refresh", "done", f"{counts.count()} tables"))
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
-def _cluster_from_store(spark: SparkSession, export: DataFrame, dim: DataFrame, store: TableStore) -> float:
-    cells = P.profile_cells(export, dim).persist(StorageLevel.MEMORY_AND_DISK)
-    points = P.feature_points(P.standardize(cells)).persist(StorageLevel.MEMORY_AND_DISK)
-    prof = CL.Profiles(cells, points, points.count())
-    fitted = CL.fit(prof, [CL.DEFAULT_K])
-    mean_sil = CL.silhouettes(prof, fitted, [CL.DEFAULT_K]).agg(F.avg("silhouette")).first()[0]
-    assignment = fitted.select("location_id", "cluster_id")
-    with store.transaction() as tx:
-        tx.overwrite(CL.ASSIGNMENT_TABLE, assignment)
-        tx.overwrite("cluster_sizes", CL.cluster_sizes(assignment))
-        tx.overwrite("cluster_profile", CL.cluster_profile(cells, assignment))
-        tx.overwrite("cluster_members", CL.cluster_members(assignment, dim))
-    return float(mean_sil)
-
-
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return run_full_refresh(spark, data_dir, root or new_work_dir(spark, "full-refresh"))
 

@@ -28,6 +28,7 @@ from placestat.sources.tables import (
 )
 
 DIM_LOCATION = "dim_location"
+UNMATCHED = "unmatched_names"
 DIM_COLUMNS = ["location_id", "location_name", "region", "iso3_code"]
 
 
@@ -58,9 +59,12 @@ class Resolution:
 
 
 def run_code_resolution(store: TableStore, overrides: DataFrame, aliases: DataFrame) -> Resolution:
+    """Resolve all stored locations; the names without a code are stored as ``unmatched_names``."""
     dim = store.read(DIM_LOCATION)
     resolved = R.resolve_codes(dim, overrides, aliases)
     unmatched = R.unmatched_names(resolved)
+    store.overwrite(UNMATCHED, unmatched)
+    unmatched = store.read(UNMATCHED)
     if not unmatched.isEmpty():
         return Resolution(resolved, unmatched, False, dim)
     codes = resolved.select("location_id", F.col("iso3_code").alias("code"))
