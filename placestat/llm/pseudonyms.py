@@ -22,7 +22,7 @@ ROUNDS = 4
 #: What each kind of value looks like.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "phone": r"(?<![\w+])\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}(?!\d)",
+    "phone": r"(?<![\w+])\+1 \(\d{3}\) \d{3}-\d{4}(?!\d)",
     "address": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\w)",
     "iso_date": r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])",
     "day_first_date": r"(?<![\w/])[0-3]\d/[01]\d/(?:19|20)\d\d(?![\w/])",
@@ -134,10 +134,12 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Area and exchange codes stay from 200 to 999."""
+    """Area and exchange codes from 200 on, which can be dialled, stay so, and lower ones stay lower."""
     area, exchange, line = (F.substring(value, start, size).cast("long") for start, size in ((5, 3), (10, 3), (14, 4)))
-    new = permuted_pair(key, "phone", (area - 200) * 100 + F.floor(line / 100), (exchange - 200) * 100 + line % 100, 80_000, 80_000)
-    codes = [F.floor(new[half] / 100).cast("int") + 200 for half in "lr"]
+    least = [F.when(code < 200, 0).otherwise(200) for code in (area, exchange)]
+    sizes = [F.when(code < 200, 20_000).otherwise(80_000) for code in (area, exchange)]
+    new = permuted_pair(key, "phone", (area - least[0]) * 100 + F.floor(line / 100), (exchange - least[1]) * 100 + line % 100, *sizes)
+    codes = [(F.floor(new[half] / 100) + first).cast("int") for half, first in zip("lr", least, strict=True)]
     return F.format_string("+1 (%03d) %03d-%02d%02d", *codes, *((new[half] % 100).cast("int") for half in "lr"))
 
 
