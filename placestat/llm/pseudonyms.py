@@ -27,7 +27,7 @@ PATTERNS = {
     "iso_date": r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])",
     "day_first_date": r"(?<![\w/])[0-3]\d/[01]\d/(?:19|20)\d\d(?![\w/])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "secret": r"(?<=(?:password|token|secret|api_key) ?[=:] ?\"?)[\w+/-]{8,}|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
+    "secret": r"(?<=(?i:password|token|secret|api_key) ?[=:] ?\"?)[\w+/-]{8,}|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
 }
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "day_first_date": "dd/MM/yyyy"}
 #: Dates are permuted among the 65,536 days from this one on; others stay.
