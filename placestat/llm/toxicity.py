@@ -29,8 +29,10 @@ from placestat.llm.words import text_function
 TRAINING_ROWS = 10_000
 #: Letters in a stem.
 STEM = (4, 8)
-#: A stem is in this share of abusive documents at least, and so many times more often than in others.
-LEAST_SHARE, LEAST_RATIO = 0.03, 20.0
+#: A stem is in so many abusive documents at least, and so many times more often than in others.
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 20.0
+#: So many stems at most are expected to be learnt by chance.
+CHANCE_STEMS = 1.0
 #: Weight of a threat that names its target.
 THREAT = 3.0
 #: Scores from here on count as toxic.
@@ -123,6 +125,9 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Stems that abusive documents have far more often than others, with log ratios.
 
     ``sample`` has ``text`` and ``label``.  Stems that begin with another are left out.
+    How many documents a stem needs follows from the odds that chance alone puts them
+    all among the abusive ones (Chernoff's bound), not from their share, so that
+    insults of a language with few documents are learnt too.
     """
     sizes = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
@@ -132,9 +137,13 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     stems = F.array(*(F.substring("word", 1, n) for n in range(STEM[0], STEM[1] + 1)))
     found = sample.select("text", "label", words.alias("word")).filter(F.length("word") >= STEM[0])
     found = found.select(F.xxhash64("text").alias("t"), "label", F.explode(F.array_distinct(stems)).alias("stem")).distinct()
-    found = found.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("all") - F.col("toxic") + 0.5) / (other + 1))
-    found = found.filter((F.col("toxic") >= max(3, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO))
+    found = stored(found.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")), "toxicity-stems")
+    clean = F.col("all") - F.col("toxic")
+    ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((clean + 0.5) / (other + 1))
+    surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("all") * ((toxic + other) / toxic))
+    surprise += F.when(clean > 0, clean * F.log(clean / F.col("all") * ((toxic + other) / max(other, 1)))).otherwise(0.0)
+    enough = log(max(found.count(), 1) / CHANCE_STEMS)
+    found = found.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO) & (surprise >= enough))
     out: dict[str, float] = {}
     for stem, weight in sorted((row.stem, log(row.r)) for row in found.select("stem", ratio.alias("r")).collect()):
         if not any(stem[:n] in out for n in range(STEM[0], len(stem))):

@@ -22,6 +22,16 @@ def test_clauses_are_weighed_by_their_context():
     assert score("Nothing bad here.") == [] and score("I will kill you") == [toxicity.THREAT]
 
 
+def test_insults_of_a_rare_language_are_learnt_and_chance_words_are_not(spark):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(8000)]
+    rows = []
+    for number in range(2000):
+        insult = [] if number >= 400 else ["bocazas"] if number < 8 else ["moron"]
+        rows.append((" ".join(rng.choices(vocabulary, k=10) + insult), int(number < 400)))
+    assert set(toxicity.learn_stems(spark.createDataFrame(rows, "text string, label int"))) == {"boca", "moro"}
+
+
 def test_models_on_held_out_texts(spark):
     rng = random.Random(1)
     texts, labels = [None, ""], [(0, None, None), (1, 0, 0)]
