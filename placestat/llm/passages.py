@@ -1,13 +1,15 @@
-"""Passages that an earlier document already has, found by relative Lempel-Ziv factors.
+"""Passages that an earlier document already has, found by looking up every window.
 
-A document is parsed into factors, each a stretch of words copied from reference
-text.  Factors of ``WINDOW`` words or more whose source is a document with a
-smaller id are removed.
+Each window of ``WINDOW`` words is looked up among those of all documents.
+Windows in a row that a document with a smaller id has too make up a factor, and
+factors are removed.  Texts aren't parsed greedily into longest matches: such a
+match may come from a later document, or end inside a copied passage whose rest
+is then too short to be found.
 
 Reference text is dealt to blocks by content: each stretch goes to the block of
 the least hash among its short word sequences, so that equal stretches of
-``WINDOW`` words always meet, and a document is only parsed against the blocks
-that can hold a copy.  Stretches whose hash occurs once stay where they are.
+``WINDOW`` words always meet, and a document is only compared with the
+blocks that can hold a copy.  Stretches whose hash occurs once stay where they are.
 """
 
 from __future__ import annotations
