@@ -14,6 +14,9 @@ files in and out) and the query that applies it to a whole table:
 * ``pieces``          -- encodes text as vocabulary pieces and decodes it
 * ``warc``            -- writes web archives and assembles captures again
 * ``sharding``        -- places documents on a ring of shards with equal loads
+* ``vector_codes``    -- compresses embedding vectors to codes of fitted codebooks
+* ``manifest``        -- one digest for a whole table, and proofs for single rows
+* ``token_files``     -- writes token ids in compact files and reads them back
 
 ``words`` is the tokenizer they share and ``tables`` reads and stores data.
 """
