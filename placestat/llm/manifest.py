@@ -106,7 +106,8 @@ def manifest(rows: DataFrame, leaf: str, group: str, order: str) -> tuple[DataFr
     """
     rows = rows.drop("subroot", "siblings")
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = stored(rows.select(name.alias("tree"), F.col(leaf).alias("hash"), F.struct(*rows.columns).alias("row")), "manifest-leaves")
+    others = F.struct(*(c for c in rows.columns if c != leaf)).alias("row")
+    leaves = stored(rows.select(name.alias("tree"), F.col(leaf).alias("hash"), others), "manifest-leaves")
     leaves = numbered(leaves, f"row.`{order}`")
     above = levels(leaves)
 
@@ -115,7 +116,8 @@ def manifest(rows: DataFrame, leaf: str, group: str, order: str) -> tuple[DataFr
     root = subroots(tops, over).first()
     end = tops.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast("array<string>").alias("siblings"))
     ends = with_siblings(tops, over, end).select(F.col("of").alias("tree"), "siblings", F.col("hash").alias("subroot"))
-    return with_siblings(leaves, above, stored(ends, "manifest-subroots")).select("row.*", "subroot", "siblings"), root and root.hash
+    found = with_siblings(leaves, above, stored(ends, "manifest-subroots"))
+    return found.select("row.*", F.col("hash").alias(leaf), "subroot", "siblings"), root and root.hash
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +130,10 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     others = ["doc_id", "source", "lang", "n_chars"]
     chosen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    changed = F.when(chosen, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
-    leaves = documents.select("doc_id", "source", leaf_digest(*others, "text").alias("leaf"), leaf_digest(*others, changed).alias("seen"))
+    changed = F.when(chosen, leaf_digest(*others, F.translate("text", UPPER, LOWER)))
+    leaves = documents.select("doc_id", "source", leaf_digest(*others, "text").alias("leaf"), changed.alias("changed"))
     found, root = manifest(leaves, "leaf", "source", "doc_id")
-    found = found.withColumns({"root": F.lit(root).cast("string"), "folded_root": fold(F.col("seen"), F.col("siblings"))})
+    folded = fold(F.coalesce("changed", "leaf"), F.col("siblings"))
+    found = found.withColumns({"root": F.lit(root).cast("string"), "folded_root": folded})
     proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
     return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -40,6 +40,8 @@ SEGMENT_IDS = 1 << 19
 BATCH_BYTES = 8 << 20
 #: Different parts of texts that a task remembers.
 KNOWN_PARTS = 1 << 20
+#: Words encoded as one text.
+JOINED_WORDS = 512
 #: Follows the ids of every document.
 END_ID = 0
 LEVEL = 3
@@ -110,10 +112,13 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     letter = ((value | 0x20) >= 0x61) & ((value | 0x20) <= 0x7A)
     mark, line = np.isin(value, list(b'.,;:!?)"-')), np.isin(value, list(b"\n\r\t"))
     visible = ((value > 0x20) & (value < 0x7F)) | (value == 0xC3)
-    before, after = data[:-1], data[1:]
+    # A bit for each rule; it holds where both sides have it.
+    before = (value == 0x20) + 2 * letter + 4 * mark
+    after = visible + 2 * (mark | line) + 4 * line
+    rules = before.astype(np.uint8)[data[:-1]] & after.astype(np.uint8)[data[1:]]
     cut = np.zeros(len(data), bool)
-    cut[:-1] = (before == 0x20) & visible[after]
-    cut[1:] |= (letter[before] & (mark | line)[after]) | (mark[before] & line[after])
+    cut[1:] = rules > 1
+    cut[:-1] |= (rules & 1).astype(bool)
     return cut
 
 
@@ -133,7 +138,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.cut = cuts_words(json.loads(definition))
+        described = json.loads(definition)
+        self.cut = cuts_words(described)
+        # Bytes that each id stands for; byte-level vocabularies write one as a character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.size[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in described.get("added_tokens", []):
+            self.size[token["id"]] = len(token["content"].encode())
         self.forget()
 
     def forget(self) -> None:
@@ -148,25 +160,32 @@ class Encoder:
         begins[text_start] = True
         begin = np.flatnonzero(begins)
         parts = pa.LargeStringArray.from_buffers(len(begin) - 1, pa.py_buffer(begin), pa.py_buffer(data)).dictionary_encode()
-        number = self.numbers(parts.dictionary)[parts.indices.to_numpy()]
-        size = np.diff(self.first)[number]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        return self.ids[ranges(self.first[number], size)], ends[np.searchsorted(begin, text_start)]
+        self.learn(parts.dictionary)
+        number = pc.index_in(parts.dictionary, self.known).take(parts.indices)
+        found = pa.LargeListArray.from_arrays(pa.array(self.first), pa.array(self.ids)).take(number)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(begin, text_start)]
 
-    def numbers(self, parts: pa.Array) -> np.ndarray:
-        """The number of each different part among those known, after learning new ones."""
+    def learn(self, parts: pa.Array) -> None:
+        """Encode the parts that aren't known yet."""
         if len(self.known) > KNOWN_PARTS:
             self.forget()
-        found = pc.index_in(parts, self.known)
-        new = parts.filter(found.is_null())
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        number = found.fill_null(0).to_numpy().astype(np.int64)
-        number[found.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))))
-        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(size)))
-        self.known = pa.concat_arrays([self.known, new])
-        return number
+        new = parts.filter(pc.invert(pc.is_in(parts, self.known)))
+        # Words that begin with a blank are encoded many at once, as one text.
+        alone = pc.invert(pc.match_substring_regex(new, "^ [!-~\u00c0-\u00ff]")) if self.cut else pa.array([True] * len(new), pa.bool_())
+        words, others = new.filter(pc.invert(alone)), new.filter(alone)
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        texts = words.to_pylist()
+        joined = self.encode(["".join(texts[at : at + JOINED_WORDS]) for at in range(0, len(texts), JOINED_WORDS)])
+        ids = np.fromiter(chain.from_iterable(joined), np.uint32)
+        last = np.searchsorted(np.cumsum(self.size[ids]), ends) + 1
+        single = self.encode(others.to_pylist())
+        last = np.concatenate((last, len(ids) + np.cumsum(np.fromiter(map(len, single), np.int64, len(single)))))
+        self.first = np.concatenate((self.first, self.first[-1] + last))
+        self.ids = np.concatenate((self.ids, ids, np.fromiter(chain.from_iterable(single), np.uint32)))
+        self.known = pa.concat_arrays([self.known, words, others])
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 # -- Spark -----------------------------------------------------------------
