@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestat.llm.tables import table
-from placestat.llm.words import lists, ranges, text_function
+from placestat.llm.words import lists, ranges, text_bytes, text_function
 
 #: Stands for a blank in pieces.
 BLANK = "▁"
@@ -29,8 +30,8 @@ BLANK = "▁"
 BATCH_BYTES = 4 << 20
 #: After so many rounds, long words have more than one join made at a time.
 MANY_ROUNDS = 20
-#: Characters of a suffix that are compared in one step.
-STEP = 4
+#: Characters of different words that are indexed at once.
+INDEXED_CHARACTERS = 1 << 19
 
 
 @dataclass
@@ -41,7 +42,7 @@ class Vocabulary:
     byte_ids: np.ndarray  # id of each byte value
     alphabet: np.ndarray  # sorted code points of all pieces
     letter_ids: np.ndarray  # id of each of them as a piece, or -1
-    keys: np.ndarray  # characters of the longer pieces, STEP to a number
+    codes: np.ndarray  # characters of the longer pieces, as places in the alphabet from 1
     lengths: np.ndarray
     ids: np.ndarray
     rank: np.ndarray  # lower ranks are joined first
@@ -72,52 +73,77 @@ def read_vocabulary(path: str) -> Vocabulary:
         if len(piece) == 1:
             letter_ids[np.searchsorted(alphabet, ord(piece))] = number
     longer = [entry for entry in own if len(entry[0]) > 1]
-    width = -(-max((len(piece) for piece, _, _ in longer), default=1) // STEP) * STEP
-    codes = np.zeros((len(longer), width), np.uint64)
+    codes = np.zeros((len(longer), max((len(piece) for piece, _, _ in longer), default=1)), np.int32)
     for row, (piece, _, _) in zip(codes, longer, strict=True):
         row[: len(piece)] = np.searchsorted(alphabet, [ord(c) for c in piece]) + 1
-    keys = packed(codes.reshape(len(longer), -1, STEP))
     lengths, ids = (np.array([v[n] for v in ((len(p), i) for p, i, _ in longer)], np.int64) for n in (0, 1))
     rank = np.unique([r for _, _, r in longer], return_inverse=True)[1].astype(np.int64)
     between = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece, _, _ in own)
-    return Vocabulary(texts, byte_ids, alphabet, letter_ids, keys, lengths, ids, rank, between)
+    return Vocabulary(texts, byte_ids, alphabet, letter_ids, codes, lengths, ids, rank, between)
 
 
-def packed(codes: np.ndarray) -> np.ndarray:
-    """The codes of the last axis, 16 bits each, as one number that sorts like them."""
-    shifts = np.arange(STEP - 1, -1, -1, dtype=np.uint64) * np.uint64(16)
-    return (codes << shifts).sum(-1, dtype=np.uint64)
+def packed(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Codes of the last axis, so many bits each, as one number that sorts like them."""
+    out = np.zeros(codes.shape[:-1], np.uint64)
+    for place in range(codes.shape[-1]):
+        out = (out << np.uint64(bits)) | codes[..., place]
+    return out
 
 
 def occurrences(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Where each longer piece occurs: positions and piece numbers, by position."""
-    columns = vocabulary.keys.shape[1]
-    padded = np.concatenate((codes, np.zeros(columns * STEP, np.uint64)))
-    step = packed(np.lib.stride_tricks.sliding_window_view(padded, STEP))
-    suffix = [step[column * STEP :][: len(codes)] for column in range(columns)]
-    order = np.lexsort(suffix[::-1])
+    """Where each longer piece occurs: positions and piece numbers, by position.
 
-    # The least and the greatest suffix that a piece can begin.
-    filled = np.arange(columns * STEP) >= vocabulary.lengths[:, None]
-    above = vocabulary.keys + packed(np.where(filled, 0xFFFF, 0).astype(np.uint64).reshape(len(filled), columns, STEP))
+    Characters are numbered anew among those that occur, so that a key holds many
+    of them.  Suffixes are sorted by their first key, and by the others only where
+    they tie.
+    """
+    used = np.zeros(len(vocabulary.alphabet) + 1, bool)
+    used[codes] = True
+    used[0] = True
+    new = np.where(used, np.cumsum(used) - 1, 0).astype(np.uint64)
+    pieces = np.flatnonzero(used[vocabulary.codes].all(1))
+    lengths = vocabulary.lengths[pieces]
+    bits = max(1, int(new.max()).bit_length())
+    step = 64 // bits
+    columns = -(-int(lengths.max(initial=1)) // step)
+    padded = np.concatenate((new[codes], np.zeros(columns * step, np.uint64)))
+    key = packed(np.lib.stride_tricks.sliding_window_view(padded, step), bits)
+    suffix = [key[column * step :][: len(codes)] for column in range(columns)]
+    order = np.argsort(suffix[0])
+    first = suffix[0][order]
+    if columns > 1:
+        same = first[1:] == first[:-1]
+        tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        at = order[tied]
+        order[tied] = at[np.lexsort([column[at] for column in reversed(suffix)])]
 
-    def place(wanted: np.ndarray, after: bool) -> np.ndarray:
-        low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(codes))
+    # The least and the greatest suffix that a piece can begin.
+    wanted = np.zeros((len(pieces), columns * step), np.uint64)
+    width = min(wanted.shape[1], vocabulary.codes.shape[1])
+    wanted[:, :width] = new[vocabulary.codes[pieces, :width]]
+    least = packed(wanted.reshape(-1, columns, step), bits)
+    wanted[np.arange(columns * step) >= lengths[:, None]] = (1 << bits) - 1
+    most = packed(wanted.reshape(-1, columns, step), bits)
+
+    def place(key: np.ndarray, after: bool) -> np.ndarray:
+        low, high = np.searchsorted(first, key[:, 0], "left"), np.searchsorted(first, key[:, 0], "right")
+        short = lengths <= step
+        low[short] = high[short] = (high if after else low)[short]
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
             at = order[middle]
             smaller = np.full(len(open_), after)
-            for column in reversed(range(columns)):
-                mine, other = suffix[column][at], wanted[open_, column]
+            for column in reversed(range(1, columns)):
+                mine, other = suffix[column][at], key[open_, column]
                 smaller = (mine < other) | ((mine == other) & smaller)
             low[open_[smaller]] = middle[smaller] + 1
             high[open_[~smaller]] = middle[~smaller]
         return low
 
-    first = place(vocabulary.keys, False)
-    counts = place(above, True) - first
-    position = order[ranges(first, counts)]
-    piece = np.repeat(np.arange(len(counts)), counts)
+    begin = place(least, False)
+    counts = place(most, True) - begin
+    position = order[ranges(begin, counts)]
+    piece = np.repeat(pieces, counts)
     by_position = np.argsort(position, kind="stable")
     return position[by_position], piece[by_position]
 
@@ -170,13 +196,24 @@ def unrivalled(start: np.ndarray, end: np.ndarray, order: np.ndarray, count: int
 
 
 def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, one after another, and where each word's begin."""
+    """Ids of all words, one after another, and where each word's begin and the last end."""
+    ends = np.cumsum([0, *map(len, words)])
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], INDEXED_CHARACTERS)), len(words)))
+    ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        found, first = _encode_portion(words[a:b], vocabulary)
+        ids.append(found)
+        sizes.append(np.diff(first))
+    return np.concatenate(ids), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+
+
+def _encode_portion(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(word) + 1 for word in words]) - 1
     place = np.minimum(np.searchsorted(vocabulary.alphabet, points), len(vocabulary.alphabet) - 1)
     known = vocabulary.alphabet[place] == points
     known[ends] = False
-    start, ids = segment(np.where(known, place + 1, 0).astype(np.uint64), np.where(known, vocabulary.letter_ids[place], -1), ends, vocabulary)
+    start, ids = segment(np.where(known, place + 1, 0), np.where(known, vocabulary.letter_ids[place], -1), ends, vocabulary)
     word = np.searchsorted(ends, start)
     real = start != ends[word]
     start, ids, word = start[real], ids[real], word[real]
@@ -190,47 +227,36 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.searchsorted(word, np.arange(len(words) + 1))
 
 
-def encoder(vocabulary: Vocabulary):
-    """Column function of a text column: the ids of each text, null for null."""
-    word = re.compile(".+" if vocabulary.between_words else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        seen: dict[str, int] = {}
-        numbers, counts = [], []
-        for text in texts.to_pylist():
-            own = word.findall(BLANK + text.replace(" ", BLANK)) if text else []
-            numbers.extend([seen.setdefault(w, len(seen)) for w in own])
-            counts.append(len(own))
-        if not seen:
-            ids, first = np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
-        else:
-            known, begin = encode_words(list(seen), vocabulary)
-            which = np.array(numbers)
-            size = np.diff(begin)[which]
-            ids = known[ranges(begin[which], size)]
-            first = np.concatenate(([0], np.cumsum(size)))[np.concatenate(([0], np.cumsum(counts)))]
-        found = lists(pa.array(ids.astype(np.int32)), first)
-        return pa.array([None], found.type).take(pa.array([0] * len(texts))) if texts.null_count == len(texts) else _with_nulls(found, texts)
-
-    return text_function(encode, "array<int>", BATCH_BYTES)
-
-
-def _with_nulls(found: pa.ListArray, texts: pa.Array) -> pa.Array:
-    number = pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False))
-    return found.take(number) if texts.null_count else found
-
-
-def decoder(vocabulary: Vocabulary):
-    """Column function of an id column: the text of each list, null for null."""
-
-    def decode(ids: pa.Array) -> pa.Array:
-        piece = vocabulary.pieces.__getitem__
-        first, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
-        valid = ids.is_valid().to_pylist()
-        out = [b"".join(map(piece, flat[a:b].tolist())) if v else None for a, b, v in zip(first[:-1], first[1:], valid, strict=True)]
-        return pa.array([None if t is None else t.removeprefix(b" ").decode("utf-8", "replace") for t in out], pa.string())
-
-    return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR)
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The ids of each text, null for null; each different word is encoded once."""
+    spaced = pc.replace_substring(texts, BLANK, " ")
+    spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), spaced, pc.binary_join_element_wise(" ", spaced, ""))
+    data, text_start = text_bytes(spaced)
+    begins = np.zeros(len(data) + 1, bool)
+    if not vocabulary.between_words:
+        begins[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+    begins[text_start] = True
+    begin = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(begin) - 1, pa.py_buffer(begin), pa.py_buffer(data)).dictionary_encode()
+    ids, first = encode_words([word.replace(" ", BLANK) for word in words.dictionary.to_pylist()], vocabulary)
+    found = lists(pa.array(ids, pa.int32()), first).take(words.indices)
+    ends = found.offsets.to_numpy()[np.searchsorted(begin, text_start)]
+    missing = texts.is_null()
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.append(missing.to_numpy(zero_copy_only=False), False)), found.flatten())
+
+
+def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each list of ids, null for null."""
+    parts = pa.array(vocabulary.pieces, pa.large_binary()).take(ids.flatten())
+    size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    first = np.concatenate(([0], np.cumsum(size)))
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(first), parts), pa.scalar(b"", pa.large_binary()))
+    joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_slice(joined, 1), joined)
+    joined = pc.if_else(ids.is_null(), pa.scalar(None, joined.type), joined)
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # lists that end within a character
+        return pa.array([None if t is None else t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
 
 def default_model() -> str:
@@ -243,18 +269,24 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, text: str = "
     An empty text has none; a null text has null.  Decoding gives the text back,
     but for the character that stands for blanks in pieces, which becomes one.
     """
-    return documents.withColumn(result, encoder(vocabulary)(F.col(text)))
+    return documents.withColumn(result, text_function(lambda texts: encode_texts(texts, vocabulary), "array<int>", BATCH_BYTES)(F.col(text)))
 
 
 def decode_documents(documents: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", result: str = "decoded") -> DataFrame:
     """Add ``result`` (replaced if it exists): the text of a list of ids."""
-    return documents.withColumn(result, decoder(vocabulary)(F.col(ids)))
+    return documents.withColumn(result, F.arrow_udf(lambda lists: decode_ids(lists, vocabulary), "string", F.ArrowUDFType.SCALAR)(F.col(ids)))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Per document: its piece ids, their number, and whether they decode to its text."""
     vocabulary = read_vocabulary(model or default_model())
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decode_documents(encode_documents(documents, vocabulary), vocabulary)
-    same = F.col("decoded").eqNullSafe(F.col("text")).alias("decodes_to_text")
-    return found.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), same)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        same = pc.equal(decode_ids(ids, vocabulary), texts.cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, pc.fill_null(same, True)], ["piece_ids", "decodes_to_text"])
+
+    # One function gives both, so that no text is encoded twice.
+    found = text_function(encode, "struct<piece_ids:array<int>,decodes_to_text:boolean>", BATCH_BYTES)("text").alias("found")
+    found = table(spark, data_dir, "documents").select("doc_id", found)
+    return found.select("doc_id", "found.piece_ids", F.coalesce(F.size("found.piece_ids"), F.lit(0)).cast("long").alias("n_pieces"), "found.decodes_to_text")
