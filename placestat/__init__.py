@@ -12,7 +12,7 @@ the Spark driver beyond counts, pivot labels and cluster centres.
 Sub-packages:
 
 * ``sources``   -- table readers, the CSV export reader, boundary parsing and
-  the versioned table store used as the warehouse.
+  the stored tables of the warehouse.
 * ``functions`` -- column expressions shared by many jobs (row rules,
   rounding, number formatting, name folding).
 * ``operators`` -- DataFrame-in, DataFrame-out building blocks.

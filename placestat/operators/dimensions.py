@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placestat.functions.names import clean_name
 from placestat.functions.rules import DIMENSIONS
 
 
@@ -56,3 +57,20 @@ def check_foreign_keys(export: DataFrame, locations: DataFrame) -> DataFrame:
     per_place = export.groupBy("location_id").agg(F.count("*").alias("n_rows"))
     known = locations.select("location_id")
     return per_place.join(known, "location_id", "left_anti")
+
+
+def conformed_names(good: DataFrame) -> DataFrame:
+    """One correctly spelled name for every dimension id.
+
+    Returns (dimension, id, name, n_spellings).  The name is the cleaned one of
+    the id's latest export, ties to the greatest; ``n_spellings`` counts the
+    different names before cleaning.  Rows are first combined by exact name, so
+    cleaning and choosing touch only the vocabulary.
+    """
+    named = [
+        F.struct(F.lit(word).alias("dimension"), F.col(key).cast("bigint").alias("id"), F.col(name).alias("spelling"), "exported_at")
+        for word, key, name in DIMENSIONS
+    ]
+    spellings = good.select(F.inline(F.array(*named))).groupBy("dimension", "id", "spelling").agg(F.max("exported_at").alias("last"))
+    best = F.max(F.struct("last", clean_name(F.col("spelling")).alias("name")))["name"]
+    return spellings.groupBy("dimension", "id").agg(best.alias("name"), F.count("*").cast("int").alias("n_spellings"))

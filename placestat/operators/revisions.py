@@ -86,45 +86,24 @@ def current_rows(export: DataFrame) -> DataFrame:
     return _unpack(per_grain, ["n_versions"])
 
 
-def upsert_view(current: DataFrame) -> DataFrame:
-    return current.select(*CURRENT_COLUMNS)
+VERSION_COLUMNS = [*GRAIN, "exported_at", "val", "upper", "lower", "source_file"]
 
 
-def grain_versions(export: DataFrame) -> DataFrame:
-    """Distinct (grain, exported_at) of good rows."""
-    return prepared_good_rows(export).select(*GRAIN, "exported_at").distinct()
+def version_rows(export: DataFrame) -> DataFrame:
+    """The preferred row of every grain and export time among good rows."""
+    return _unpack(versions(prepared_good_rows(export)), []).select(*VERSION_COLUMNS)
 
 
-def merge_current(
-    stored: DataFrame,
-    incoming: DataFrame,
-    stored_versions: DataFrame,
-    incoming_versions: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge incoming current rows into the stored current rows.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The current row of every grain among stored versions, with ``n_versions``.
 
-    A matched grain takes the incoming row only when the same preference
-    rule ranks it first (a later export, or an equal export time with the
-    tie-break), so an older export never replaces a newer one.  New grains
-    are inserted; nothing is deleted.  ``n_versions`` counts the distinct
-    export times, so the (grain, exported_at) versions are merged as well.
-    Merging the same input twice changes nothing.
-
-    Returns (merged current rows, merged versions).
+    Versions may come from several exports, which can each have a row for one
+    export time; the same preference decides between them.
     """
-    merged_versions = stored_versions.unionByName(incoming_versions).distinct()
-    counts = merged_versions.groupBy(*GRAIN).agg(F.count("*").cast("int").alias("n_versions"))
-    # The stored table may keep only part of the payload (the upsert view
-    # drops the names); merge on the columns both sides carry.
-    columns = tuple(c for c in PAYLOAD if c in stored.columns and c in incoming.columns)
-    names = tuple(c for c in NAME_COLUMNS if c in columns)
-    rows = stored.select(*GRAIN, *columns).unionByName(incoming.select(*GRAIN, *columns))
-    best = _unpack(
-        rows.groupBy(*GRAIN).agg(F.min_by(_payload(columns), _tie_order(True, names)).alias("w")),
-        [],
-        columns,
-    )
-    return best.join(counts, list(GRAIN), "inner"), merged_versions
+    columns = ("val", "upper", "lower", "exported_at", "source_file")
+    per_version = rows.groupBy(*GRAIN, "exported_at").agg(F.min_by(_payload(columns), _tie_order(names=())).alias("w"))
+    latest = per_version.groupBy(*GRAIN).agg(F.max_by("w", "exported_at").alias("w"), F.count("*").cast("int").alias("n_versions"))
+    return _unpack(latest, ["n_versions"], columns)
 
 
 def revision_changes(export: DataFrame) -> DataFrame:

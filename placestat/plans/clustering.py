@@ -21,7 +21,7 @@ from placestat.operators import profiles as P
 from placestat.operators import silhouette as S
 from placestat.plans.star import GOOD_ROWS_SQL
 from placestat.session import new_work_dir
-from placestat.sources.store import TableStore
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import read_export, read_registry
 
 ASSIGNMENT_TABLE = "country_cluster"
@@ -120,7 +120,7 @@ class ClusterReport:
     members: DataFrame
 
 
-def run_clustering(export: DataFrame, registry: DataFrame, store: TableStore, k: int = DEFAULT_K) -> ClusterReport:
+def run_clustering(export: DataFrame, registry: DataFrame, store: Warehouse, k: int = DEFAULT_K) -> ClusterReport:
     """Fit k-means, replace the stored assignment table and report on it.
 
     The number of clustered places, of those dropped as incomplete and the mean
@@ -137,12 +137,11 @@ def run_clustering(export: DataFrame, registry: DataFrame, store: TableStore, k:
     figures = store.spark.createDataFrame([(k, prof.n_points, n_incomplete, mean_sil)], REPORT_SCHEMA)
     profile = cluster_profile(prof.cells, assignment)
     members = cluster_members(assignment, registry)
-    with store.transaction() as tx:
-        tx.overwrite(ASSIGNMENT_TABLE, assignment)
-        tx.overwrite("cluster_sizes", sizes)
-        tx.overwrite("cluster_profile", profile)
-        tx.overwrite("cluster_members", members)
-        tx.overwrite(REPORT_TABLE, figures)
+    store.replace(ASSIGNMENT_TABLE, assignment)
+    store.replace("cluster_sizes", sizes)
+    store.replace("cluster_profile", profile)
+    store.replace("cluster_members", members)
+    store.replace(REPORT_TABLE, figures)
     for kept in (prof.cells, prof.points, fitted):
         kept.unpersist()
     sizes, profile, members = (store.read(f"cluster_{name}") for name in ("sizes", "profile", "members"))
@@ -163,7 +162,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_locations(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    store = TableStore(spark, store_root or new_work_dir(spark, "clusters"))
+    store = Warehouse(spark, store_root or new_work_dir(spark, "clusters"))
     return run_clustering(read_export(spark, data_dir), read_registry(spark, data_dir), store).assignment
 
 

@@ -1,11 +1,12 @@
 """Loading the flat export into the star schema.
 
 * ``run_star_load`` validates the export, builds six dimensions and a
-  numbered fact table and writes all of them in one store commit, or
-  nothing at all when a dimension id has two names.
-* ``run_incremental_load`` loads export files not loaded before, one store
-  commit per run, so a run that stops part-way leaves no rows behind and a
-  rerun loads every file exactly once.
+  numbered fact table in the declared tables of the warehouse, or writes
+  nothing at all when a dimension id has two names.  With clean names, every
+  id has one, and no spelling blocks the load.
+* ``run_incremental_load`` loads export files not loaded before.  A run lists
+  its files last, so one that stops part-way leaves no rows behind and a rerun
+  loads every file exactly once.
 * ``run_upsert`` keeps one current estimate per grain and merges it into
   the stored current-fact table.
 """
@@ -27,7 +28,7 @@ from placestat.operators import star as S
 from placestat.operators.numbering import with_dense_id
 from placestat.plans.star import GOOD_CONDITION_SQL, GOOD_ROWS_SQL
 from placestat.session import new_work_dir
-from placestat.sources.store import TableStore, Transaction
+from placestat.sources.warehouse import LOAD, Warehouse, new_load, of_load
 from placestat.sources.tables import OPTIONAL_EXPORT_COLUMNS, read_export, read_registry
 
 FACT_TABLE = "fact_disease_burden"
@@ -79,44 +80,71 @@ LEDGER_SCHEMA = T.StructType(
 LOCATION_DETAILS = ("region", "iso3_code")
 #: Rows read and stored per table by the last star load.
 LOAD_COUNTS = "load_counts"
+#: Facts of the incremental load, with the load that added them.
+LOADED_FACTS = "loaded_facts"
+LOADED_QUARANTINE = "loaded_quarantine"
+
+#: The star schema: columns of each table.
+STAR_TABLES = {
+    "dim_cause": "cause_id int, cause_name string",
+    "dim_location": "location_id bigint, location_name string, region string, iso3_code string",
+    "dim_measure": "measure_id int, measure_name string",
+    "dim_metric": "metric_id int, metric_name string",
+    "dim_age": "age_id int, age_name string",
+    "dim_sex": "sex_id int, sex_name string",
+    FACT_TABLE: (
+        "fact_id bigint, cause_id int, location_id bigint, measure_id int, metric_id int, age_id int, sex_id int, "
+        "year smallint, val double, upper double, lower double"
+    ),
+}
+
+#: The stored facts with the names of their keys; ``{db}`` is the database.
+STAR_QUERY = """
+SELECT f.cause_id, c.cause_name, f.location_id, l.location_name, l.region, l.iso3_code,
+       me.measure_name, mt.metric_name, a.age_name, s.sex_name, f.year, f.val, f.upper, f.lower
+FROM {db}.fact_disease_burden f
+JOIN {db}.dim_cause c ON c.cause_id = f.cause_id
+JOIN {db}.dim_location l ON l.location_id = f.location_id
+JOIN {db}.dim_measure me ON me.measure_id = f.measure_id
+JOIN {db}.dim_metric mt ON mt.metric_id = f.metric_id
+JOIN {db}.dim_age a ON a.age_id = f.age_id
+JOIN {db}.dim_sex s ON s.sex_id = f.sex_id
+"""
 
 
 def dim_name(word: str) -> str:
     return f"dim_{word}"
 
 
-def _dim_schema(word: str) -> T.StructType:
-    id_col, name_col = next((i, n) for w, i, n in DIMENSIONS if w == word)
-    id_type = T.LongType() if id_col == "location_id" else T.IntegerType()
-    return T.StructType([T.StructField(id_col, id_type), T.StructField(name_col, T.StringType())])
-
-
 def drop_optional_columns(export: DataFrame) -> DataFrame:
     """The export without its optional population-group columns, if present."""
     return export.drop(*OPTIONAL_EXPORT_COLUMNS)
 
 
-def declared_location(locations: DataFrame, store: TableStore) -> DataFrame:
-    """The location dimension with all its declared columns.
+def merged_locations(locations: DataFrame, stored: DataFrame) -> DataFrame:
+    """The location dimension with the export's places and the stored ones.
 
-    Region and code of places that the store already has are kept; those of new
-    places are null.
+    Places of the export take its names; region and code are kept.  Stored places
+    that the export lacks stay as they are.
     """
-    name = dim_name("location")
-    if not store.exists(name):
-        return locations.withColumns({c: F.lit(None).cast("string") for c in LOCATION_DETAILS})
-    known = store.read(name).select("location_id", *LOCATION_DETAILS).dropDuplicates(["location_id"])
-    return locations.join(known, "location_id", "left")
+    known = stored.select("location_id", F.col("location_name").alias("_stored"), *LOCATION_DETAILS)
+    merged = locations.join(known.dropDuplicates(["location_id"]), "location_id", "full_outer")
+    return merged.select("location_id", F.coalesce("location_name", "_stored").alias("location_name"), *LOCATION_DETAILS)
 
 
-def fact_rows(good: DataFrame) -> DataFrame:
+def fact_rows(good: DataFrame, *others: str) -> DataFrame:
     return good.select(
-        *[F.col(c).cast("smallint").alias(c) if c == "year" else F.col(c) for c in FACT_COLUMNS]
+        *[F.col(c).cast("smallint").alias(c) if c == "year" else F.col(c) for c in FACT_COLUMNS], *others
     )
 
 
+def numbered_facts(facts: DataFrame) -> DataFrame:
+    return with_dense_id(facts, "fact_id").select("fact_id", *FACT_COLUMNS)
+
+
 @dataclass
 class StarLoad:
+    # Numbered once they are written.
     facts: DataFrame
     dimensions: dict[str, DataFrame]
     quarantine: DataFrame
@@ -127,7 +155,7 @@ class StarLoad:
     row_counts: DataFrame
 
 
-def stored_row_counts(export: DataFrame, store: Transaction | None, names: list[str]) -> DataFrame:
+def stored_row_counts(export: DataFrame, store: Warehouse | None, names: list[str]) -> DataFrame:
     """Rows read from the export and rows stored in each named table."""
     def counted(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count("*").alias("n_rows")).select(
@@ -140,39 +168,36 @@ def stored_row_counts(export: DataFrame, store: Transaction | None, names: list[
     return out
 
 
-def run_star_load(export: DataFrame, store: TableStore | None) -> StarLoad:
-    """Validate and split the export; write everything or nothing.
+def run_star_load(export: DataFrame, store: Warehouse, clean_names: bool = False) -> StarLoad:
+    """Validate and split the export into the tables of ``STAR_TABLES``.
 
-    Nothing is written when ``store`` is None or when a dimension id has
-    two names among the good rows (the primary-key check).  Otherwise the rows
-    read and stored per table are stored as well, as ``load_counts``.
+    Every dimension id needs one name.  As exported, ids with two names block the
+    load, and nothing is written (the primary-key check).  With ``clean_names``
+    every id gets one correctly spelled name, so nothing is blocked.  Rows read and
+    stored per table are stored as well, as ``load_counts``.
     """
     good = good_rows(export)
-    # Distinct (dimension, id, name) triples are bounded by the six
-    # vocabularies; kept so that the key check and the six dimension writes
-    # share one pass over the export.
-    pairs = D.dimension_pairs(good).persist(StorageLevel.MEMORY_AND_DISK)
+    # Distinct names are bounded by the six vocabularies; kept so that the key
+    # check and the six dimension writes share one pass over the export.
+    pairs = D.conformed_names(good).drop("n_spellings") if clean_names else D.dimension_pairs(good)
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     dims = {dim_name(w): D.dimension_table(pairs, w) for w, _, _ in DIMENSIONS}
     violations = D.check_primary_key(pairs)
-    facts = with_dense_id(fact_rows(good), "fact_id").select(
-        "fact_id", *FACT_COLUMNS
-    )
-    quarantine = bad_rows(export)
-    blocked = not violations.isEmpty()
-    written = False
-    if store is not None and not blocked:
-        with store.transaction() as tx:
-            for name, df in dims.items():
-                tx.overwrite(name, declared_location(df, store) if name == dim_name("location") else df)
-            tx.overwrite(FACT_TABLE, facts)
-            tx.overwrite(QUARANTINE, quarantine)
-            tx.overwrite(LOAD_COUNTS, stored_row_counts(export, tx, [*dims, FACT_TABLE, QUARANTINE]))
-        written = True
-        pairs.unpersist()
-        facts, quarantine = store.read(FACT_TABLE), store.read(QUARANTINE)
-        dims = {name: store.read(name) for name in dims}
-    counts = store.read(LOAD_COUNTS) if written else stored_row_counts(export, None, [])
-    return StarLoad(facts, dims, quarantine, violations, written, counts)
+    if not violations.isEmpty():
+        return StarLoad(fact_rows(good), dims, bad_rows(export), violations, False, stored_row_counts(export, None, []))
+    store.declare(STAR_TABLES)
+    facts = numbered_facts(fact_rows(good))
+    location = dim_name("location")
+    dims[location] = merged_locations(dims[location], store.read(location))
+    for name, df in dims.items():
+        store.replace(name, df)
+    store.replace(FACT_TABLE, facts)
+    store.replace(QUARANTINE, bad_rows(export))
+    store.replace(LOAD_COUNTS, stored_row_counts(export, store, [*dims, FACT_TABLE, QUARANTINE]))
+    violations = store.spark.createDataFrame([], violations.schema)
+    pairs.unpersist()
+    dims = {name: store.read(name) for name in dims}
+    return StarLoad(store.read(FACT_TABLE), dims, store.read(QUARANTINE), violations, True, store.read(LOAD_COUNTS))
 
 
 def row_counts(export: DataFrame) -> DataFrame:
@@ -243,24 +268,20 @@ def _new_dimension_rows(good: DataFrame) -> DataFrame:
 
 def run_incremental_load(
     export: DataFrame,
-    store: TableStore,
+    store: Warehouse,
     max_files: int | None = None,
     fail_before_commit: bool = False,
 ) -> int:
     """Load up to ``max_files`` export files not loaded yet; return how many.
 
-    Everything a run writes -- facts, quarantined rows, new dimension rows
-    and the ledger of loaded files -- becomes visible in one commit.
-    ``fail_before_commit`` stops the run after its data is written and
-    before the commit, as a crash would.
+    A run writes facts, quarantined rows and new dimension rows, and lists its files
+    in the ledger last.  Rows of runs that the ledger doesn't list don't count.  Of
+    two runs that load a file at the same time, the one listed first counts.
+    ``fail_before_commit`` stops the run before it lists its files, as a crash would.
     """
-    ledger = store.read(LEDGER, LEDGER_SCHEMA) if store.exists(LEDGER) else None
-    pending = export
-    if ledger is not None:
-        pending = pending.join(ledger.select("source_file"), "source_file", "left_anti")
-    files = pending.select("source_file").distinct()
+    pending = export.join(loaded_files(store).select("source_file"), "source_file", "left_anti")
     if max_files is not None:
-        files = files.orderBy("source_file").limit(max_files)
+        files = pending.select("source_file").distinct().orderBy("source_file").limit(max_files)
         pending = pending.join(files, "source_file", "left_semi")
     per_file = pending.groupBy("source_file").agg(
         F.count("*").alias("rows_read"),
@@ -271,62 +292,71 @@ def run_incremental_load(
     if n_files == 0:
         per_file.unpersist()
         return 0
-    good = good_rows(pending)
-    start = 0
-    if store.exists(FACT_TABLE):
-        start = store.read(FACT_TABLE, FACT_SCHEMA).agg(F.max("fact_id")).first()[0] or 0
-    facts = with_dense_id(fact_rows(good), "fact_id", start).select("fact_id", *FACT_COLUMNS)
+    good, load = good_rows(pending), new_load()
+    start = loaded_facts(store).agg(F.max("fact_id")).first()[0] or 0
+    facts = with_dense_id(fact_rows(good, "source_file"), "fact_id", start)
     # One row per dimension id: kept so the six appends share one pass.
     new_dims = _new_dimension_rows(good).persist(StorageLevel.MEMORY_AND_DISK)
-    tx = store.transaction()
-    for w, i, n in DIMENSIONS:
-        name = dim_name(w)
-        schema = _dim_schema(w)
-        rows = new_dims.filter(F.col("dimension") == F.lit(w)).select(
-            F.col("id").cast(schema[0].dataType).alias(i), F.col("name").alias(n)
-        )
-        if store.exists(name):
-            rows = rows.join(store.read(name, schema).select(i), i, "left_anti")
+    store.declare({name: columns for name, columns in STAR_TABLES.items() if name != FACT_TABLE})
+    for w, i, _ in DIMENSIONS:
+        rows = D.dimension_table(new_dims, w)
+        rows = rows.join(store.read(dim_name(w)).select(i), i, "left_anti")
         if w == "location":
             rows = rows.withColumns({c: F.lit(None).cast("string") for c in LOCATION_DETAILS})
-        tx.append(name, rows)
-    tx.append(FACT_TABLE, facts)
-    tx.append(QUARANTINE, bad_rows(pending))
-    tx.append(LEDGER, per_file)
+        store.append(dim_name(w), rows)
+    store.append(LOADED_FACTS, of_load(facts, load))
+    store.append(LOADED_QUARANTINE, of_load(bad_rows(pending), load))
     try:
         if fail_before_commit:
-            raise RuntimeError("stopped before commit")
-        tx.commit()
+            raise RuntimeError("stopped before the files were listed")
+        listed_at = F.current_timestamp().alias("listed_at")
+        store.append(LEDGER, of_load(per_file, load).select("*", listed_at).coalesce(1))
     finally:
         new_dims.unpersist()
         per_file.unpersist()
     return n_files
 
 
-def loaded_files(store: TableStore) -> DataFrame:
-    return store.read(LEDGER, LEDGER_SCHEMA)
+def _ledger(store: Warehouse) -> DataFrame:
+    """The listing that counts for each loaded file: the first one."""
+    schema = T.StructType([*LEDGER_SCHEMA, T.StructField(LOAD, T.StringType()), T.StructField("listed_at", T.TimestampType())])
+    rows = store.read(LEDGER, schema)
+    first = F.min_by(F.struct(*rows.columns), F.struct("listed_at", LOAD)).alias("first")
+    return rows.groupBy("source_file").agg(first).select("first.*")
 
 
-def run_upsert(export: DataFrame, store: TableStore) -> DataFrame:
-    """Merge the export's current rows into the stored current-fact table."""
-    incoming = R.current_rows(export)
-    incoming_versions = R.grain_versions(export)
-    if store.exists(CURRENT):
-        merged, merged_versions = R.merge_current(
-            store.read(CURRENT), incoming, store.read(CURRENT_VERSIONS), incoming_versions
-        )
-    else:
-        merged, merged_versions = incoming, incoming_versions
-    with store.transaction() as tx:
-        tx.overwrite(CURRENT, R.upsert_view(merged))
-        tx.overwrite(CURRENT_VERSIONS, merged_versions)
+def loaded_files(store: Warehouse) -> DataFrame:
+    return _ledger(store).select(*LEDGER_SCHEMA.names)
+
+
+def loaded_facts(store: Warehouse) -> DataFrame:
+    """Stored facts of all loaded files."""
+    if not store.exists(LOADED_FACTS):
+        return store.spark.createDataFrame([], FACT_SCHEMA)
+    listed = _ledger(store).select("source_file", LOAD)
+    return store.read(LOADED_FACTS).join(listed, ["source_file", LOAD], "left_semi").select(*FACT_SCHEMA.names)
+
+
+def run_upsert(export: DataFrame, store: Warehouse) -> DataFrame:
+    """Merge the export's estimates into the stored current-fact table.
+
+    All versions of a grain are kept in a table that is only added to; the current
+    facts are the latest of them, so no order of merging loses an estimate.
+    """
+    incoming = R.version_rows(export)
+    if store.exists(CURRENT_VERSIONS):
+        incoming = incoming.join(store.read(CURRENT_VERSIONS), incoming.columns, "left_anti")
+    store.append(CURRENT_VERSIONS, incoming)
+    store.replace(CURRENT, R.latest_versions(store.read(CURRENT_VERSIONS)))
     return store.read(CURRENT)
 
 
 # -- queries -----------------------------------------------------------------
 def load_star_schema(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    store = TableStore(spark, store_root or new_work_dir(spark, "warehouse"))
-    return run_star_load(read_export(spark, data_dir), store).facts
+    store = Warehouse(spark, store_root or new_work_dir(spark, "warehouse"))
+    load = run_star_load(read_export(spark, data_dir), store)
+    # A blocked load still shows the facts that it would write.
+    return load.facts if load.written else numbered_facts(load.facts)
 
 
 def row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +366,7 @@ def row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_export_load(
     spark: SparkSession, data_dir: str, store_root: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    store = TableStore(spark, store_root or new_work_dir(spark, "incremental"))
+    store = Warehouse(spark, store_root or new_work_dir(spark, "incremental"))
     export = read_export(spark, data_dir)
     while run_incremental_load(export, store, max_files=max_files):
         if max_files is None:
@@ -346,15 +376,31 @@ def incremental_export_load(
 
 def stored_star_join(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the export files that aren't stored yet, then join the stored facts to their dimensions."""
-    store = TableStore(spark, store_root or new_work_dir(spark, "star"))
+    store = Warehouse(spark, store_root or new_work_dir(spark, "star"))
     run_incremental_load(read_export(spark, data_dir), store)
-    return S.stored_star(store.read(FACT_TABLE), {w: store.read(dim_name(w)) for w, _, _ in DIMENSIONS})
+    return S.stored_star(loaded_facts(store), {w: store.read(dim_name(w)) for w, _, _ in DIMENSIONS})
+
+
+def conform_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One correctly spelled name per dimension id of the export's good rows."""
+    return D.conformed_names(good_rows(read_export(spark, data_dir)))
+
+
+def stored_star_query(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the export under clean names, then answer the star query from the stored tables."""
+    store = Warehouse(spark, store_root or new_work_dir(spark, "star"))
+    store.declare(STAR_TABLES)
+    location = dim_name("location")
+    known = store.read(location).select("location_id")
+    store.append(location, read_registry(spark, data_dir).join(known, "location_id", "left_anti"))
+    run_star_load(read_export(spark, data_dir), store, clean_names=True)
+    return spark.sql(STAR_QUERY.format(db=store.database))
 
 
 def upsert_revised_estimates(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
-    store = TableStore(spark, store_root or new_work_dir(spark, "current"))
+    store = Warehouse(spark, store_root or new_work_dir(spark, "current"))
     return run_upsert(read_export(spark, data_dir), store)
 
 
@@ -425,6 +471,41 @@ SELECT cause.cause_name, location.location_name, measure.measure_name, metric.me
 FROM good f {"".join(_LATEST_NAMES_SQL.format(word=word) for word, _, _ in DIMENSIONS)}
 """
 
+# A name's characters as bytes, decoded as UTF-8; null where that isn't possible.
+_MEANT_SQL = """CASE WHEN list_max(list_transform(range(1, length(spelling) + 1), lambda i: unicode(substring(spelling, i, 1)))) < 256
+  THEN TRY(decode(unhex(list_aggregate(list_transform(
+    range(1, length(spelling) + 1), lambda i: format('{:02x}', unicode(substring(spelling, i, 1)))), 'string_agg', '')))) END"""
+
+_SPELLINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{word}' AS dimension, CAST({key} AS BIGINT) AS id, {name} AS spelling, exported_at FROM good"
+    for word, key, name in DIMENSIONS
+)
+
+CONFORM_DIMENSIONS_SQL = f"""
+WITH good AS ({GOOD_ROWS_SQL}),
+spellings AS (SELECT dimension, id, spelling, max(exported_at) AS last FROM ({_SPELLINGS_SQL}) GROUP BY ALL),
+cleaned AS (SELECT *, trim(coalesce({_MEANT_SQL}, spelling), ' ') AS name FROM spellings)
+SELECT dimension, id, name, n_spellings FROM (
+  SELECT dimension, id, name, CAST(count(*) OVER (PARTITION BY dimension, id) AS INTEGER) AS n_spellings,
+         row_number() OVER (PARTITION BY dimension, id ORDER BY last DESC, name DESC) AS rn
+  FROM cleaned)
+WHERE rn = 1
+"""
+
+STORED_STAR_QUERY_SQL = f"""
+WITH names AS ({CONFORM_DIMENSIONS_SQL}), stored AS ({GOOD_ROWS_SQL})
+SELECT f.cause_id, c.name AS cause_name, f.location_id, l.name AS location_name, r.region, r.iso3_code,
+       me.name AS measure_name, mt.name AS metric_name, a.name AS age_name, s.name AS sex_name,
+       f.year, f.val, f.upper, f.lower
+FROM stored f LEFT JOIN location_registry r ON r.location_id = f.location_id
+JOIN names c ON c.dimension = 'cause' AND c.id = f.cause_id
+JOIN names l ON l.dimension = 'location' AND l.id = f.location_id
+JOIN names me ON me.dimension = 'measure' AND me.id = f.measure_id
+JOIN names mt ON mt.dimension = 'metric' AND mt.id = f.metric_id
+JOIN names a ON a.dimension = 'age' AND a.id = f.age_id
+JOIN names s ON s.dimension = 'sex' AND s.id = f.sex_id
+"""
+
 EXTRACT_DIMENSION_SQL = _DIMENSION_PAIRS_SQL.format(src="burden_rows")
 
 CHECK_PRIMARY_KEY_SQL = f"""

@@ -2,11 +2,11 @@
 
 ``store_report_rows`` stores the current rows of the report year once (which
 also cuts the lineage every report table would otherwise repeat), and
-``refresh_reports`` derives all report tables from them in one commit.
+``refresh_reports`` derives all report tables from them.
 
 ``run_full_refresh`` runs the whole pipeline in order -- schema creation,
 star load, code resolution, map build, clustering and reports -- and the
-steps share state only through tables of one store.
+steps share state only through tables of one warehouse.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from placestat.plans import resolution as RS
 from placestat.plans.load import CURRENT_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources import boundaries as B
-from placestat.sources.store import TableStore
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import (
     ALIASES,
     OVERRIDES,
@@ -102,7 +102,7 @@ REPORT_TABLES = (
 )
 
 
-def _table_counts(store: TableStore, names) -> DataFrame:
+def _table_counts(store: Warehouse, names) -> DataFrame:
     parts = [store.read(n).agg(F.count("*").alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows") for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -115,28 +115,27 @@ def _table_counts(store: TableStore, names) -> DataFrame:
 REPORT_ROWS = "report_rows"
 
 
-def store_report_rows(export: DataFrame, store: TableStore) -> DataFrame:
-    store.overwrite(REPORT_ROWS, RV.current_rows(export.filter(F.col("year") == REPORT_YEAR)))
+def store_report_rows(export: DataFrame, store: Warehouse) -> DataFrame:
+    store.replace(REPORT_ROWS, RV.current_rows(export.filter(F.col("year") == REPORT_YEAR)))
     return store.read(REPORT_ROWS)
 
 
-def refresh_reports(cur: DataFrame, registry: DataFrame, clusters: DataFrame, store: TableStore) -> DataFrame:
-    """Write all report tables of the current rows in one commit.
+def refresh_reports(cur: DataFrame, registry: DataFrame, clusters: DataFrame, store: Warehouse) -> DataFrame:
+    """Write all report tables of the current rows.
 
     Returns (table_name, n_rows) of the refreshed tables.
     """
-    with store.transaction() as tx:
-        tx.overwrite("kpi_totals", RP.kpi_totals(cur))
-        tx.overwrite("ranked_causes", RP.ranked_causes(cur))
-        tx.overwrite("location_totals", RP.location_totals(cur, registry))
-        tx.overwrite("cluster_lookup", RP.cluster_lookup(registry, clusters))
-        tx.overwrite("cluster_matrix", RP.cluster_matrix(cur, clusters))
-        tx.overwrite("location_detail", RP.all_locations_vs_average(cur))
+    store.replace("kpi_totals", RP.kpi_totals(cur))
+    store.replace("ranked_causes", RP.ranked_causes(cur))
+    store.replace("location_totals", RP.location_totals(cur, registry))
+    store.replace("cluster_lookup", RP.cluster_lookup(registry, clusters))
+    store.replace("cluster_matrix", RP.cluster_matrix(cur, clusters))
+    store.replace("location_detail", RP.all_locations_vs_average(cur))
     return _table_counts(store, REPORT_TABLES)
 
 
 def report_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    store = TableStore(spark, store_root or new_work_dir(spark, "reports"))
+    store = Warehouse(spark, store_root or new_work_dir(spark, "reports"))
     return refresh_reports(
         store_report_rows(read_export(spark, data_dir), store),
         read_registry(spark, data_dir),
@@ -156,9 +155,9 @@ STEP_SCHEMA = T.StructType(
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Run every stage in order against one store below ``root``.
+    """Run every stage in order against one warehouse below ``root``.
 
-    1. create the store and adopt the stored location dimension;
+    1. create the warehouse with the stored location dimension;
     2. load the star schema (blocked, leaving it as it was, on key violations);
     3. resolve location codes (left unchanged while a name is unmatched);
     4. store the current rows of the report year and build the rate map from
@@ -206,9 +205,8 @@ def run_full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     )
     G.write_feature_lines(G.geojson_export(shapes), f"{map_dir}/boundaries_geojsonl")
     C.lookup_json(pairs, entries).write.json(f"{map_dir}/lookup_json")
-    with store.transaction() as tx:
-        tx.overwrite("map_rows", C.rate_map_rows(pairs, entries, maxima, B.resolve_column(MP.boundary_features(spark, data_dir))))
-        tx.overwrite("map_legend", C.legend_breaks(maxima))
+    store.replace("map_rows", C.rate_map_rows(pairs, entries, maxima, B.resolve_column(MP.boundary_features(spark, data_dir))))
+    store.replace("map_legend", C.legend_breaks(maxima))
     groups.unpersist()
     steps.append((4, "build_rate_map", "done", map_dir))
 

@@ -3,8 +3,7 @@
 ``run_code_resolution`` resolves every stored location and updates the
 dimension only when no location is left without a code; otherwise the
 dimension stays exactly as it was and the unmatched names are reported
-for a person to add to the overrides.  Updates are written to a new data
-folder of the store and made current by a commit.
+for a person to add to the overrides.
 """
 
 from __future__ import annotations
@@ -16,19 +15,18 @@ from pyspark.sql import functions as F
 
 from placestat.operators import resolve as R
 from placestat.session import new_work_dir
-from placestat.sources.store import TableStore
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import (
     ALIASES,
     OVERRIDES,
-    REGISTRY,
     read_export,
     read_registry,
     read_table,
-    table_path,
 )
 
 DIM_LOCATION = "dim_location"
 UNMATCHED = "unmatched_names"
+RESOLVED = "resolved_codes"
 DIM_COLUMNS = ["location_id", "location_name", "region", "iso3_code"]
 
 
@@ -40,13 +38,11 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def stored_dimension(spark: SparkSession, data_dir: str, store_root: str | None, label: str) -> TableStore:
-    """A store whose location dimension starts as the given registry table
-    (adopted in place, not copied)."""
-    store = TableStore(spark, store_root or new_work_dir(spark, label))
+def stored_dimension(spark: SparkSession, data_dir: str, store_root: str | None, label: str) -> Warehouse:
+    """A warehouse whose location dimension starts as the given registry table."""
+    store = Warehouse(spark, store_root or new_work_dir(spark, label))
     if not store.exists(DIM_LOCATION):
-        with store.transaction() as tx:
-            tx.adopt(DIM_LOCATION, table_path(data_dir, REGISTRY))
+        store.replace(DIM_LOCATION, read_registry(spark, data_dir).select(*DIM_COLUMNS))
     return store
 
 
@@ -58,18 +54,19 @@ class Resolution:
     dimension: DataFrame
 
 
-def run_code_resolution(store: TableStore, overrides: DataFrame, aliases: DataFrame) -> Resolution:
+def run_code_resolution(store: Warehouse, overrides: DataFrame, aliases: DataFrame) -> Resolution:
     """Resolve all stored locations; the names without a code are stored as ``unmatched_names``."""
     dim = store.read(DIM_LOCATION)
-    resolved = R.resolve_codes(dim, overrides, aliases)
-    unmatched = R.unmatched_names(resolved)
-    store.overwrite(UNMATCHED, unmatched)
+    # Stored, so that the gazetteer is searched once.
+    store.replace(RESOLVED, R.resolve_codes(dim, overrides, aliases))
+    resolved = store.read(RESOLVED)
+    store.replace(UNMATCHED, R.unmatched_names(resolved))
     unmatched = store.read(UNMATCHED)
     if not unmatched.isEmpty():
         return Resolution(resolved, unmatched, False, dim)
     codes = resolved.select("location_id", F.col("iso3_code").alias("code"))
     updated = R.keyed_update(dim, codes).select(*DIM_COLUMNS)
-    store.overwrite(DIM_LOCATION, updated)
+    store.replace(DIM_LOCATION, updated)
     return Resolution(resolved, unmatched, True, store.read(DIM_LOCATION))
 
 
@@ -113,7 +110,7 @@ def keyed_update(spark: SparkSession, data_dir: str, store_root: str | None = No
     store = stored_dimension(spark, data_dir, store_root, "keyed-update")
     dim = store.read(DIM_LOCATION)
     codes = R.override_codes(dim, read_table(spark, data_dir, OVERRIDES))
-    store.overwrite(DIM_LOCATION, R.keyed_update(dim, codes).select(*DIM_COLUMNS))
+    store.replace(DIM_LOCATION, R.keyed_update(dim, codes).select(*DIM_COLUMNS))
     return store.read(DIM_LOCATION)
 
 

@@ -1,2 +1,2 @@
 """Readers and writers: parquet tables, CSV exports, boundary features and
-the versioned table store."""
+the stored tables of a warehouse."""

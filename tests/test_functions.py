@@ -75,6 +75,7 @@ def test_row_rules(spark):
     base = dict(
         cause_name="c", location_name="l", measure_name="m", metric_name="x",
         age_name="a", sex_name="s", year=2023, val=1.0, upper=2.0, lower=0.5,
+        cause_id=1, location_id=2, measure_id=3, metric_id=4, age_id=5, sex_id=6,
     )
     cases = [
         dict(base),
@@ -86,7 +87,8 @@ def test_row_rules(spark):
     ]
     schema = (
         "cause_name string, location_name string, measure_name string, metric_name string, "
-        "age_name string, sex_name string, year int, val double, upper double, lower double"
+        "age_name string, sex_name string, year int, val double, upper double, lower double, "
+        "cause_id int, location_id long, measure_id int, metric_id int, age_id int, sex_id int"
     )
     df = spark.createDataFrame([tuple(c[k] for k in base) for c in cases], schema)
     got = df.select(is_good().alias("good"), broken_rules().alias("rules")).collect()

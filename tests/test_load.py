@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import Counter
 
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from placestat.functions.rules import good_rows
 from placestat.operators.numbering import with_dense_id
 from placestat.plans import load as L
-from placestat.sources.store import TableStore
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import EXPORT_SCHEMA, read_export
 
 
@@ -52,7 +51,7 @@ def test_dense_ids_after_a_skewed_shuffle(spark):
 def test_clean_load_writes_all_tables(spark, workdir):
     rows = [_row(), _row(val=3.0), _row(val=3.0), _row(location_id=11, location_name="Beta"), _row(val=None)]
     export = spark.createDataFrame(rows, EXPORT_SCHEMA)
-    store = TableStore(spark, workdir)
+    store = Warehouse(spark, workdir)
     result = L.run_star_load(export, store)
     assert result.written
     facts = store.read(L.FACT_TABLE).collect()
@@ -67,14 +66,12 @@ def test_clean_load_writes_all_tables(spark, workdir):
 
 def test_stored_tables_answer_sql(spark, workdir):
     rows = [_row(), _row(val=3.0), _row(location_id=11, location_name="Beta")]
-    store = TableStore(spark, workdir)
+    store = Warehouse(spark, workdir)
     L.run_star_load(spark.createDataFrame(rows, EXPORT_SCHEMA), store)
-    views = store.create_views(prefix="t_")
-    assert "t_fact_disease_burden" in views and "t_dim_location" in views
     got = spark.sql(
-        """
+        f"""
         SELECT l.location_name, count(*) AS n
-        FROM t_fact_disease_burden f JOIN t_dim_location l USING (location_id)
+        FROM {store.database}.fact_disease_burden f JOIN {store.database}.dim_location l USING (location_id)
         GROUP BY l.location_name
         """
     ).collect()
@@ -84,10 +81,10 @@ def test_stored_tables_answer_sql(spark, workdir):
 def test_key_violation_writes_nothing(spark, workdir):
     rows = [_row(), _row(cause_name="Cause five ")]
     export = spark.createDataFrame(rows, EXPORT_SCHEMA)
-    store = TableStore(spark, workdir)
+    store = Warehouse(spark, workdir)
     result = L.run_star_load(export, store)
     assert not result.written
-    assert store.commit_number() == 0
+    assert not any(store.exists(name) for name in (*L.STAR_TABLES, L.QUARANTINE))
     v = result.key_violations.collect()
     assert [(r["dimension"], r["id"], r["names"]) for r in v] == [("cause", 5, ["Cause five", "Cause five "])]
     assert result.facts.count() == 2
@@ -108,7 +105,7 @@ def _fact_multiset(df):
 
 def test_incremental_load_with_stops_loads_each_file_once(spark, sf0001, workdir):
     export = read_export(spark, sf0001)
-    store = TableStore(spark, workdir)
+    store = Warehouse(spark, workdir)
     runs = 0
     # Stop the second run before its commit, as a crash would.
     while True:
@@ -120,7 +117,7 @@ def test_incremental_load_with_stops_loads_each_file_once(spark, sf0001, workdir
         if not L.run_incremental_load(export, store, max_files=4):
             break
     assert L.run_incremental_load(export, store) == 0
-    facts = store.read(L.FACT_TABLE, L.FACT_SCHEMA)
+    facts = L.loaded_facts(store)
     ids = [r["fact_id"] for r in facts.collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
     assert _fact_multiset(facts) == _fact_multiset(L.fact_rows(good_rows(export)))
@@ -138,11 +135,11 @@ def test_upsert_merge_is_order_free_and_idempotent(spark, workdir):
     rows_b = [_row(val=9.0, exported_at=early, source_file="a.csv"), _row(val=2.0, exported_at=late, source_file="c.csv")]
     a = spark.createDataFrame(rows_a, EXPORT_SCHEMA)
     b = spark.createDataFrame(rows_b, EXPORT_SCHEMA)
-    s1 = TableStore(spark, workdir + "/one")
+    s1 = Warehouse(spark, workdir + "/one")
     L.run_upsert(a, s1)
     L.run_upsert(b, s1)
     L.run_upsert(b, s1)
-    s2 = TableStore(spark, workdir + "/two")
+    s2 = Warehouse(spark, workdir + "/two")
     L.run_upsert(b, s2)
     L.run_upsert(a, s2)
     whole = L.R.current_rows(a.unionByName(b)).select(*L.R.CURRENT_COLUMNS)
@@ -169,19 +166,43 @@ def test_star_load_on_tables_numbers_every_good_row(spark, sf001, workdir):
     assert tuple(stats) == (n_good, n_good, 1, n_good)
 
 
-def test_failed_transaction_leaves_nothing(spark, workdir):
-    store = TableStore(spark, workdir)
-    store.overwrite("t", spark.range(3))
-    before = store.snapshot()
-    with pytest.raises(RuntimeError):
-        with store.transaction() as tx:
-            tx.append("t", spark.range(5))
-            tx.overwrite("u", spark.range(2))
-            raise RuntimeError("stopped")
-    assert store.snapshot() == before and store.read("t").count() == 3
-    kept = {os.path.basename(p) for p in before["t"]}
-    assert set(os.listdir(os.path.join(workdir, "t"))) == kept
-    assert not os.path.exists(os.path.join(workdir, "u")) or not os.listdir(os.path.join(workdir, "u"))
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, workdir):
+    store = Warehouse(spark, workdir)
+    store.replace("t", spark.range(3))
+    broken = spark.range(2).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("t", broken)
+    assert sorted(r[0] for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_a_table_can_be_replaced_by_its_own_rows(spark, workdir):
+    store = Warehouse(spark, workdir)
+    store.replace("t", spark.range(3))
+    before = store.read("t")
+    store.replace("t", before.filter("id > 0"))
+    store.append("t", spark.range(7, 8))
+    assert sorted(r[0] for r in store.read("t").collect()) == [1, 2, 7]
+    store.replace("t", store.read("t").withColumn("more", F.lit("x")))
+    assert store.read("t").columns == ["id", "more"]
+
+
+def test_files_loaded_by_two_runs_at_once_count_once(spark, workdir):
+    export = spark.createDataFrame([_row(), _row(val=3.0), _row(source_file="f2.csv")], EXPORT_SCHEMA)
+    store = Warehouse(spark, workdir)
+    L.run_incremental_load(export, store)
+    # A made-up second run that read the ledger before the first had listed its files.
+    facts = store.read(L.LOADED_FACTS).withColumn("load", F.lit("other"))
+    store.append(L.LOADED_FACTS, facts)
+    store.append(L.LEDGER, store.read(L.LEDGER).withColumns({"load": F.lit("other"), "listed_at": F.current_timestamp()}))
+    assert L.loaded_facts(store).count() == 3 and L.loaded_files(store).count() == 2
+
+
+def test_stored_places_missing_from_the_export_stay(spark, workdir):
+    store = Warehouse(spark, workdir)
+    store.replace("dim_location", spark.createDataFrame([(10, "Old Alpha", "R", "ALP"), (99, "Retired", None, "RET")], L.STAR_TABLES["dim_location"]))
+    L.run_star_load(spark.createDataFrame([_row(), _row(location_id=11, location_name="Beta")], EXPORT_SCHEMA), store)
+    rows = sorted(tuple(r) for r in store.read("dim_location").collect())
+    assert rows == [(10, "Alpha", "R", "ALP"), (11, "Beta", None, None), (99, "Retired", None, "RET")]
 
 
 def test_loads_after_shuffles_lose_no_row(spark, sf0001, workdir):
@@ -190,11 +211,11 @@ def test_loads_after_shuffles_lose_no_row(spark, sf0001, workdir):
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        store = TableStore(spark, f"{workdir}/store")
+        store = Warehouse(spark, f"{workdir}/store")
         export = spark.read.parquet(f"{sf0001}/burden_rows.parquet")
         for _ in range(3):
             L.run_incremental_load(export, store, max_files=5)
-        facts = store.read(L.FACT_TABLE).agg(F.count("*"), F.countDistinct("fact_id"), F.min("fact_id"), F.max("fact_id")).first()
+        facts = L.loaded_facts(store).agg(F.count("*"), F.countDistinct("fact_id"), F.min("fact_id"), F.max("fact_id")).first()
         loaded = L.loaded_files(store).agg(F.sum("rows_loaded")).first()[0]
         assert tuple(facts) == (loaded, loaded, 1, loaded)
     finally:

@@ -13,7 +13,7 @@ from placestat.functions.rules import DIMENSIONS
 from placestat.operators.geometry import simplify_boundaries
 from placestat.plans import clustering, load, reports, resolution
 from placestat.sources.boundaries import geojson_scan
-from placestat.sources.store import TableStore
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import EXPORT_SCHEMA, read_export
 
 
@@ -39,7 +39,7 @@ def test_full_refresh_runs_again_on_a_clean_export(spark, clean, workdir):
         steps = _statuses(reports.full_refresh(spark, clean, workdir))
         assert steps["load_star_schema"] == "written"
         assert steps["build_rate_map"] == steps["cluster_locations"] == steps["report_refresh"] == "done"
-    store = TableStore(spark, f"{workdir}/warehouse")
+    store = Warehouse(spark, f"{workdir}/warehouse")
     places = store.read("dim_location")
     assert set(places.columns) == {"location_id", "location_name", "region", "iso3_code"}
     assert places.filter("iso3_code is not null").count() > 0
@@ -52,25 +52,25 @@ def test_full_refresh_runs_again_on_a_clean_export(spark, clean, workdir):
 def test_full_refresh_reports_a_blocked_load(spark, sf0001, workdir):
     steps = _statuses(reports.full_refresh(spark, sf0001, workdir))
     assert steps["load_star_schema"] == "blocked" and steps["report_refresh"] == "done"
-    assert not TableStore(spark, f"{workdir}/warehouse").exists(load.FACT_TABLE)
+    assert not Warehouse(spark, f"{workdir}/warehouse").exists(load.FACT_TABLE)
 
 
 def test_reports_and_merged_facts_share_a_store(spark, sf0001, workdir):
     for n, jobs in enumerate([(reports.report_refresh, load.upsert_revised_estimates), (load.upsert_revised_estimates, reports.report_refresh)]):
         for job in jobs:
             job(spark, sf0001, f"{workdir}/{n}")
-    merged = [TableStore(spark, f"{workdir}/{n}").read(load.CURRENT).count() for n in range(2)]
+    merged = [Warehouse(spark, f"{workdir}/{n}").read(load.CURRENT).count() for n in range(2)]
     assert merged[0] == merged[1] == load.R.current_rows(read_export(spark, sf0001)).count()
 
 
 def test_clustering_and_code_resolution_store_their_reports(spark, sf0001, workdir):
     clustering.cluster_locations(spark, sf0001, workdir)
-    figures = TableStore(spark, workdir).read(clustering.REPORT_TABLE).first()
+    figures = Warehouse(spark, workdir).read(clustering.REPORT_TABLE).first()
     dropped = clustering.complete_cases(spark, sf0001).filter("not complete").count()
     mean = clustering.silhouette(spark, sf0001).agg(F.avg("silhouette")).first()[0]
     assert figures["n_incomplete"] == dropped and figures["mean_silhouette"] == pytest.approx(mean)
     resolution.resolve_location_codes(spark, sf0001, f"{workdir}/codes")
-    listed = TableStore(spark, f"{workdir}/codes").read(resolution.UNMATCHED).collect()
+    listed = Warehouse(spark, f"{workdir}/codes").read(resolution.UNMATCHED).collect()
     assert sorted(map(tuple, listed)) == sorted(map(tuple, resolution.unmatched_names(spark, sf0001).collect()))
 
 

@@ -15,8 +15,8 @@ from placestat.operators.resolve import (
     shared_codes,
     unmatched_names,
 )
-from placestat.plans.resolution import DIM_LOCATION, run_code_resolution
-from placestat.sources.store import TableStore
+from placestat.plans.resolution import DIM_LOCATION, UNMATCHED, run_code_resolution
+from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import read_table
 
 ALIAS_SCHEMA = "code string, alias string, alias_kind string, priority int"
@@ -196,19 +196,18 @@ def test_resolve_codes_override_first(spark):
 
 def test_one_unmatched_name_blocks_the_update(spark, workdir):
     registry, overrides, aliases = _resolution_inputs(spark, ["Niger", "Atlantis"])
-    store = TableStore(spark, workdir)
-    store.overwrite(DIM_LOCATION, registry)
-    before = store.commit_number()
+    store = Warehouse(spark, workdir)
+    store.replace(DIM_LOCATION, registry)
     res = run_code_resolution(store, overrides, aliases)
     assert not res.updated
-    assert store.commit_number() == before
+    assert [r["location_name"] for r in store.read(UNMATCHED).collect()] == ["Atlantis"]
     assert sorted(r["iso3_code"] for r in store.read(DIM_LOCATION).collect()) == ["old", "old"]
 
 
 def test_update_overwrites_every_code(spark, workdir):
     registry, overrides, aliases = _resolution_inputs(spark, ["Niger", "Côte d'Ivoire"])
-    store = TableStore(spark, workdir)
-    store.overwrite(DIM_LOCATION, registry)
+    store = Warehouse(spark, workdir)
+    store.replace(DIM_LOCATION, registry)
     res = run_code_resolution(store, overrides, aliases)
     assert res.updated
     rows = {r["location_name"]: r["iso3_code"] for r in store.read(DIM_LOCATION).collect()}
