@@ -94,14 +94,23 @@ def version_rows(export: DataFrame) -> DataFrame:
     return _unpack(versions(prepared_good_rows(export)), []).select(*VERSION_COLUMNS)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """The current row of every grain among stored versions, with ``n_versions``.
+_VERSION_PAYLOAD = ("val", "upper", "lower", "exported_at", "source_file")
+
+
+def versions_of(rows: DataFrame) -> DataFrame:
+    """One row per grain and export time among stored versions.
 
     Versions may come from several exports, which can each have a row for one
     export time; the same preference decides between them.
     """
-    columns = ("val", "upper", "lower", "exported_at", "source_file")
-    per_version = rows.groupBy(*GRAIN, "exported_at").agg(F.min_by(_payload(columns), _tie_order(names=())).alias("w"))
+    best = rows.groupBy(*GRAIN, "exported_at").agg(F.min_by(_payload(_VERSION_PAYLOAD), _tie_order(names=())).alias("w"))
+    return _unpack(best, [], _VERSION_PAYLOAD)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The current row of every grain among stored versions, with ``n_versions``."""
+    columns = _VERSION_PAYLOAD
+    per_version = versions_of(rows).select(*GRAIN, "exported_at", _payload(columns).alias("w"))
     latest = per_version.groupBy(*GRAIN).agg(F.max_by("w", "exported_at").alias("w"), F.count("*").cast("int").alias("n_versions"))
     return _unpack(latest, ["n_versions"], columns)
 

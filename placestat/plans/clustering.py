@@ -22,7 +22,7 @@ from placestat.operators import silhouette as S
 from placestat.plans.star import GOOD_ROWS_SQL
 from placestat.session import new_work_dir
 from placestat.sources.warehouse import Warehouse
-from placestat.sources.tables import read_export, read_registry
+from placestat.sources.tables import STORED_CLUSTERS, read_export, read_registry, read_table
 
 ASSIGNMENT_TABLE = "country_cluster"
 REPORT_TABLE = "cluster_report"
@@ -74,6 +74,34 @@ def first_n_per_group(df: DataFrame, group: str, order: str, n: int, buckets: in
     return stage2.drop("_b", "_r")
 
 
+def matched_numbers(shared: list[tuple[int, int, int]], new: list[int], old: list[int]) -> dict[int, int]:
+    """The number that each new cluster takes.
+
+    ``shared`` has (new cluster, old cluster, places in both).  The pair that shares
+    most is matched first, ties to the smaller numbers; a matched cluster takes its
+    old number, the others the smallest that no old cluster has.
+    """
+    taken: dict[int, int] = {}
+    for number, before, _ in sorted(shared, key=lambda pair: (-pair[2], pair[0], pair[1])):
+        if number not in taken and before not in taken.values():
+            taken[number] = before
+    free = (number for number in range(len(new) + len(old)) if number not in old)
+    return taken | {number: next(free) for number in sorted(new) if number not in taken}
+
+
+def keep_numbers(assignment: DataFrame, previous: DataFrame) -> DataFrame:
+    """Give new clusters the numbers of the previous clusters they continue.
+
+    Only counts per pair of clusters reach the Spark driver.
+    """
+    before = previous.select("location_id", F.col("cluster_id").alias("before"))
+    shared = assignment.join(before, "location_id").groupBy("cluster_id", "before").count().collect()
+    new, old = ([row[0] for row in of.select("cluster_id").distinct().collect()] for of in (assignment, previous))
+    numbers = matched_numbers([tuple(row) for row in shared], new, old)
+    renamed = assignment.sparkSession.createDataFrame(list(numbers.items()), "cluster_id int, number int")
+    return assignment.join(renamed, "cluster_id").select("location_id", F.col("number").alias("cluster_id"))
+
+
 def cluster_sizes(assignment: DataFrame) -> DataFrame:
     return assignment.groupBy("cluster_id").agg(F.count("*").alias("n_members"))
 
@@ -120,9 +148,13 @@ class ClusterReport:
     members: DataFrame
 
 
-def run_clustering(export: DataFrame, registry: DataFrame, store: Warehouse, k: int = DEFAULT_K) -> ClusterReport:
+def run_clustering(
+    export: DataFrame, registry: DataFrame, store: Warehouse, k: int = DEFAULT_K, previous: DataFrame | None = None
+) -> ClusterReport:
     """Fit k-means, replace the stored assignment table and report on it.
 
+    With a ``previous`` assignment, clusters that continue one keep its number.
+
     The number of clustered places, of those dropped as incomplete and the mean
     silhouette are stored as ``cluster_report``.  Fails, writing nothing, when
     there are fewer distinct points than k.
@@ -130,6 +162,8 @@ def run_clustering(export: DataFrame, registry: DataFrame, store: Warehouse, k:
     prof = profiles_of(export, registry)
     fitted = fit(prof, [k])
     assignment = fitted.select("location_id", "cluster_id")
+    if previous is not None:
+        assignment = keep_numbers(assignment, previous)
     n_incomplete = P.complete_cases(prof.cells).filter(~F.col("complete")).count()
     sil = silhouettes(prof, fitted, [k])
     mean_sil = sil.agg(F.avg("silhouette")).first()[0]
@@ -166,6 +200,22 @@ def cluster_locations(spark: SparkSession, data_dir: str, store_root: str | None
     return run_clustering(read_export(spark, data_dir), read_registry(spark, data_dir), store).assignment
 
 
+def refresh_clusters_keep_numbers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Recluster all places under the stored cluster numbers, and show which places moved.
+
+    The stored assignment starts as the given one and is replaced by the result; it
+    stays as it is when the clustering fails.
+    """
+    store = Warehouse(spark, store_root or new_work_dir(spark, "clusters"))
+    if not store.exists(ASSIGNMENT_TABLE):
+        store.replace(ASSIGNMENT_TABLE, read_table(spark, data_dir, STORED_CLUSTERS).select("location_id", "cluster_id"))
+    previous = store.read(ASSIGNMENT_TABLE)
+    report = run_clustering(read_export(spark, data_dir), read_registry(spark, data_dir), store, previous=previous)
+    before = previous.select("location_id", F.col("cluster_id").alias("previous_cluster_id"))
+    moved = F.coalesce(F.col("cluster_id") != F.col("previous_cluster_id"), F.lit(False)).alias("moved")
+    return report.assignment.join(before, "location_id", "left").select("location_id", "cluster_id", "previous_cluster_id", moved)
+
+
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profiles(spark, data_dir)
     n_distinct = K.check_enough_points(prof.points, [])

@@ -34,6 +34,7 @@ from placestat.sources.tables import (
     ALIASES,
     OVERRIDES,
     STORED_CLUSTERS,
+    YEARLY_EXPORT,
     read_export,
     read_registry,
     read_table,
@@ -91,6 +92,17 @@ def location_vs_average(
     return RP.location_vs_average(cur, target)
 
 
+def location_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rates per place and cause over both exports, with year-on-year change."""
+    exports = read_export(spark, data_dir).unionByName(read_table(spark, data_dir, YEARLY_EXPORT), allowMissingColumns=True)
+    return RP.yearly_trend(RV.current_rows(exports))
+
+
+def burden_identity_check(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Current estimates where DALYs are not YLDs plus YLLs."""
+    return RP.identity_gaps(RV.current_rows(read_export(spark, data_dir)), tolerance)
+
+
 # -- refreshes ---------------------------------------------------------------------
 REPORT_TABLES = (
     "kpi_totals",
@@ -144,6 +156,42 @@ def report_refresh(spark: SparkSession, data_dir: str, store_root: str | None =
     )
 
 
+RUN_REPORT = "refresh_report"
+
+
+def run_figures(spark: SparkSession, data_dir: str, store: Warehouse) -> DataFrame:
+    """Store what a refresh of these tables does, as (job, figure, value).
+
+    Figures of the load and of the codes don't depend on whether either is blocked.
+    The names without a code and the places dropped from clustering are stored too,
+    and counted while they are written.
+    """
+    export, registry = read_export(spark, data_dir), read_registry(spark, data_dir)
+    figures = [("load", row["table_name"], float(row["n_rows"])) for row in LD.row_counts(export).collect()]
+
+    codes = RS.R.resolve_codes(registry, read_table(spark, data_dir, OVERRIDES), read_table(spark, data_dir, ALIASES))
+    figures.append(("codes", "unmatched", float(store.replace_counted(RS.UNMATCHED, RS.R.unmatched_names(codes)))))
+
+    profiles = CL.profiles_of(export, registry)
+    places = CL.P.complete_cases(profiles.cells)
+    dropped = store.replace_counted("dropped_places", places.filter("not complete"))
+    figures += [("clustering", "places_used", float(profiles.n_points)), ("clustering", "places_dropped", float(dropped))]
+    try:
+        scores = CL.silhouettes(profiles, CL.fit(profiles, [CL.DEFAULT_K]), [CL.DEFAULT_K])
+        quality = scores.agg(F.avg("silhouette")).first()[0]
+    except ValueError:  # too few different places
+        quality = None
+    figures.append(("clustering", "mean_silhouette", quality))
+    for kept in (profiles.cells, profiles.points):
+        kept.unpersist()
+    store.replace(RUN_REPORT, spark.createDataFrame(figures, "job string, figure string, value double"))
+    return store.read(RUN_REPORT)
+
+
+def refresh_run_report(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    return run_figures(spark, data_dir, Warehouse(spark, store_root or new_work_dir(spark, "run-report")))
+
+
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("step", T.IntegerType()),
@@ -285,3 +333,30 @@ LOCATION_VS_AVERAGE_SQL = f"""
 SELECT cause_id, val, avg_val, diff FROM ({ALL_LOCATIONS_VS_AVERAGE_SQL})
 WHERE location_id = (SELECT min(location_id) FROM ({_DETAIL_ROWS_SQL}))
 """
+
+_BOTH_EXPORTS_SQL = CURRENT_ROWS_SQL.replace(
+    "FROM burden_rows", "FROM (SELECT * FROM burden_rows UNION ALL BY NAME SELECT * FROM burden_yearly)"
+)
+
+LOCATION_TREND_SQL = f"""
+WITH series AS (
+  SELECT location_id, cause_id, CAST(year AS INTEGER) AS year, val FROM ({_BOTH_EXPORTS_SQL})
+  WHERE metric_name = 'Rate' AND measure_name = 'DALYs (Disability-Adjusted Life Years)'
+    AND age_name = 'Age-standardized' AND sex_name = 'Both')
+SELECT s.location_id, s.cause_id, s.year, s.val, s.val - e.val AS change,
+       CASE WHEN e.val <> 0 THEN (s.val - e.val) / abs(e.val) END AS rel_change
+FROM series s LEFT JOIN series e
+  ON e.location_id = s.location_id AND e.cause_id = s.cause_id AND e.year = s.year - 1
+"""
+
+_MEASURE_SQL = "(SELECT * FROM current_facts WHERE metric_id IN (1, 3) AND measure_id = {})"
+
+BURDEN_IDENTITY_CHECK_SQL = f"""
+WITH current_facts AS ({CURRENT_ROWS_SQL})
+SELECT cause_id, location_id, metric_id, age_id, sex_id, CAST(year AS INTEGER) AS year,
+       d.val AS dalys, n.val AS ylds, l.val AS ylls, d.val - (n.val + l.val) AS gap
+FROM {_MEASURE_SQL.format(2)} d
+JOIN {_MEASURE_SQL.format(3)} n USING (cause_id, location_id, metric_id, age_id, sex_id, year)
+JOIN {_MEASURE_SQL.format(4)} l USING (cause_id, location_id, metric_id, age_id, sex_id, year)
+WHERE abs(d.val - (n.val + l.val)) > 0.01 * abs(d.val)
+"""

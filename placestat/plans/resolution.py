@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from placestat.operators import resolve as R
 from placestat.session import new_work_dir
+from placestat.sources import boundaries as B
 from placestat.sources.warehouse import Warehouse
 from placestat.sources.tables import (
     ALIASES,
+    BOUNDARIES,
     OVERRIDES,
     read_export,
     read_registry,
@@ -27,6 +29,7 @@ from placestat.sources.tables import (
 DIM_LOCATION = "dim_location"
 UNMATCHED = "unmatched_names"
 RESOLVED = "resolved_codes"
+REGION_SOURCES = "region_sources"
 DIM_COLUMNS = ["location_id", "location_name", "region", "iso3_code"]
 
 
@@ -114,6 +117,36 @@ def keyed_update(spark: SparkSession, data_dir: str, store_root: str | None = No
     return store.read(DIM_LOCATION)
 
 
+def regions_by_code(features: DataFrame) -> DataFrame:
+    """The region of each place code: that of its first feature which has one."""
+    found = features.select(
+        "feature_id", B.feature_code(F.col("properties")).alias("code"), B.feature_code(F.col("properties"), B.REGION_KEYS).alias("found")
+    )
+    found = found.filter("code is not null and found is not null")
+    return found.groupBy("code").agg(F.min_by("found", "feature_id").alias("found"))
+
+
+def fill_location_regions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fill empty regions of the stored location dimension from the boundary features.
+
+    A place takes the region of the features that have its resolved code.  Stored
+    regions stay.  Places left without a region are stored as ``places_without_region``.
+    """
+    store = stored_dimension(spark, data_dir, store_root, "regions")
+    dim = store.read(DIM_LOCATION)
+    _, overrides, aliases = _inputs(spark, data_dir)
+    codes = R.resolve_codes(dim, overrides, aliases).select("location_id", F.col("iso3_code").alias("code"))
+    found = regions_by_code(read_table(spark, data_dir, BOUNDARIES))
+    filled = dim.join(codes, "location_id", "left").join(found, "code", "left")
+    source = F.when(F.col("region").isNotNull(), "stored").when(F.col("found").isNotNull(), "boundary").alias("source")
+    filled = filled.select("location_id", "location_name", F.coalesce("region", "found").alias("region"), "iso3_code", source)
+    store.replace(REGION_SOURCES, filled)
+    filled = store.read(REGION_SOURCES)
+    store.replace(DIM_LOCATION, filled.select(*DIM_COLUMNS))
+    store.replace("places_without_region", filled.filter("region is null").select("location_id", "location_name"))
+    return filled.select("location_id", "location_name", "region", "source")
+
+
 def add_column_if_absent(dim: DataFrame) -> DataFrame:
     return R.add_column_if_absent(dim, "iso3_code", "string").select(*DIM_COLUMNS)
 

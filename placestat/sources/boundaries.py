@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Property keys holding the place code, in order of preference.
 CODE_KEYS = ("ISO_A3", "iso_a3")
 
+# Property keys holding the region, in order of preference.
+REGION_KEYS = ("CONTINENT", "continent")
+
 POLYGON = "Polygon"
 MULTIPOLYGON = "MultiPolygon"
 

@@ -48,6 +48,7 @@ LOCATION_DIM_SCHEMA = T.StructType(
 )
 
 EXPORT = "burden_rows"
+YEARLY_EXPORT = "burden_yearly"
 OVERRIDES = "name_overrides"
 ALIASES = "place_aliases"
 BOUNDARIES = "boundary_features"

@@ -19,7 +19,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,7 +59,7 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | str | None = None) -> DataFrame:
         """A stored table; with a schema, a missing one is empty."""
         if schema is not None and not self.exists(table):
             return self.spark.createDataFrame([], schema)
@@ -80,13 +80,19 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")  # of the catalog; files stay
         self.spark.catalog.createTable(self.name(table), folder, "parquet", rows.schema)
 
+    def replace_counted(self, table: str, rows: DataFrame) -> int:
+        """Replace a table and return its number of rows, counted as they are written."""
+        counted = Observation()
+        self.replace(table, rows.observe(counted, F.count(F.lit(1)).alias("n")))
+        return counted.get["n"]
+
     def append(self, table: str, rows: DataFrame) -> None:
         if self.exists(table):
             rows.select(*self.read(table).columns).write.insertInto(self.name(table))
         else:
             self.replace(table, rows)
 
-    def listed(self, table: str, loads: str, schema: T.StructType | None = None) -> DataFrame:
+    def listed(self, table: str, loads: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Rows of the loads that the table ``loads`` lists."""
         if not self.exists(loads) or not self.exists(table):
             return self.spark.createDataFrame([], schema) if schema else self.read(table).limit(0).drop(LOAD)

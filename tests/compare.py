@@ -11,6 +11,7 @@ import duckdb
 
 TABLES = (
     "burden_rows",
+    "burden_yearly",
     "name_overrides",
     "place_aliases",
     "boundary_features",
