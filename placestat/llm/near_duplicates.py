@@ -252,13 +252,15 @@ def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def grouped_sets(texts: DataFrame) -> DataFrame:
     """For each set that is linked with a smaller-named one: ``node`` and ``root``."""
     entries = shared_lists(texts)
-    # Each set is compared with the least set of its lists, and with the one
-    # that is the least of most of them.
-    hubs = entries.groupBy("key").agg(F.min(F.struct("set", "size")).alias("hub"))
+    # The hub of a list is its set that stands on most shared lists: it has least of
+    # its own, so others are closest to it.  Each set is compared with the hub of most
+    # of its lists, and with the one that itself stands on most lists.
+    weight = F.count("*").over(Window.partitionBy("set"))
+    hubs = entries.withColumn("weight", weight).groupBy("key").agg(F.max(F.struct("weight", "set", "size")).alias("hub"))
     near = (F.col("set") != F.col("hub.set")) & similar_sizes(F.col("size"), F.col("hub.size"))
-    hubs = entries.join(hubs, "key").filter(near).groupBy("set", F.col("hub.set").alias("hub")).count()
-    hubs = hubs.groupBy("set").agg(F.min("hub").alias("least"), F.max_by("hub", F.struct("count", "hub")).alias("usual"))
-    hubs = hubs.select("set", F.explode(F.array_distinct(F.array("least", "usual"))).alias("hub"))
+    hubs = entries.join(hubs, "key").filter(near).groupBy("set", F.col("hub.set").alias("hub")).agg(F.first("hub.weight").alias("weight"), F.count("*").alias("count"))
+    hubs = hubs.groupBy("set").agg(*(F.max_by("hub", F.struct(by, "hub")).alias(by) for by in ("weight", "count")))
+    hubs = hubs.select("set", F.explode(F.array_distinct(F.array("weight", "count"))).alias("hub"))
     pair = [F.greatest("set", "hub").alias("high"), F.least("set", "hub").alias("low")]
     tested = stored(hubs.select(*pair).distinct(), "hubs")
     groups = components(linked(texts, tested))
