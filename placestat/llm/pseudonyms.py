@@ -4,7 +4,7 @@ Valid card numbers, telephone numbers, IP addresses and dates are permuted withi
 the values their format allows, by a keyed Feistel network; e-mail names and
 secrets are permuted character by character.  Equal values get equal pseudonyms,
 so documents stay linked, and two values never get the same one.  Everything is
-a Spark column expression.
+a Spark column expression; the key is a column too, so that no plan or log shows it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ ROUNDS = 4
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![\w+])\+1 \(\d{3}\) \d{3}-\d{4}(?!\d)",
+    "other_phone": (
+        r"(?<![\w+.-])\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))[1-9]\d{0,2}(?:[ .-](?:\(\d{1,4}\)|\d{1,4})){2,6}(?![\w-])"  # with the country
+        r"|(?<![\w+.-])(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}(?![\w-])"
+    ),
     "address": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\w)",
     "iso_date": r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])",
     "day_first_date": r"(?<![\w/])[0-3]\d/[01]\d/(?:19|20)\d\d(?![\w/])",
@@ -35,8 +40,8 @@ FIRST_DAY = "1900-01-01"
 DAYS = 256
 
 
-def _digest(key: str, turn: int, kind: str, value: Column) -> Column:
-    return F.sha2(F.concat(F.lit(f"{key}/{kind}/{turn}/"), value.cast("string")), 256)
+def _digest(key: Column, turn: int, kind: str, value: Column) -> Column:
+    return F.sha2(F.concat(key, F.lit(f"/{kind}/{turn}/"), value.cast("string")), 256)
 
 
 def _network(left: Column, right: Column, turn_left: Callable, turn_right: Callable) -> Column:
@@ -60,7 +65,7 @@ def _pick(turn: Column, choices: list[Column]) -> Column:
     return out
 
 
-def permuted_pair(key: str, kind: str, left: Column, right: Column, left_size: Column | int, right_size: Column | int) -> Column:
+def permuted_pair(key: Column, kind: str, left: Column, right: Column, left_size: Column | int, right_size: Column | int) -> Column:
     """A keyed permutation of the pairs of numbers below the two sizes."""
 
     def turn(size: Column | int) -> Callable:
@@ -75,7 +80,7 @@ def permuted_pair(key: str, kind: str, left: Column, right: Column, left_size: C
     return _network(left.cast("long"), right.cast("long"), turn(left_size), turn(right_size))
 
 
-def permuted_text(key: str, text: Column) -> Column:
+def permuted_text(key: Column, text: Column) -> Column:
     """A keyed permutation of texts that keeps digits, small and capital letters as such."""
 
     def change(half: Column, other: Column, number: int) -> Column:
@@ -106,7 +111,7 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b)
 
 
-def _card(key: str, value: Column) -> Column:
+def _card(key: Column, value: Column) -> Column:
     """Keep the first digit and the grouping, permute the others, mend the last."""
     digits = F.regexp_replace(value, r"\D", "")
     inner = F.length(digits) - 2
@@ -133,7 +138,7 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, add, lambda now: now["done"])
 
 
-def _phone(key: str, value: Column) -> Column:
+def _phone(key: Column, value: Column) -> Column:
     """Area and exchange codes from 200 on, which can be dialled, stay so, and lower ones stay lower."""
     area, exchange, line = (F.substring(value, start, size).cast("long") for start, size in ((5, 3), (10, 3), (14, 4)))
     least = [F.when(code < 200, 0).otherwise(200) for code in (area, exchange)]
@@ -143,13 +148,20 @@ def _phone(key: str, value: Column) -> Column:
     return F.format_string("+1 (%03d) %03d-%02d%02d", *codes, *((new[half] % 100).cast("int") for half in "lr"))
 
 
-def _address(key: str, value: Column) -> Column:
+def _other_phone(key: Column, value: Column) -> Column:
+    """Keep the country and the grouping, permute the digits after it."""
+    country = F.regexp_extract(value, r"^(?:\+\d+)?", 0)
+    rest = F.substring(value, F.length(country) + 1, F.length(value))
+    return F.concat(country, _refilled(rest, permuted_text(key, F.regexp_replace(rest, r"\D", ""))))
+
+
+def _address(key: Column, value: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda part: part.cast("long"))
     new = permuted_pair(key, "address", parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65_536, 65_536)
     return F.concat_ws(".", *(number.cast("string") for half in "lr" for number in (F.floor(new[half] / 256), new[half] % 256)))
 
 
-def _date(key: str, value: Column, form: str) -> Column:
+def _date(key: Column, value: Column, form: str) -> Column:
     """Values that aren't dates of the calendar, or too far off, stay."""
     day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
     new = permuted_pair(key, "date", F.floor(day / DAYS), day % DAYS, DAYS, DAYS)
@@ -157,12 +169,12 @@ def _date(key: str, value: Column, form: str) -> Column:
     return F.when((day >= 0) & (day < DAYS * DAYS), F.date_format(moved, form)).otherwise(value)
 
 
-def pseudonym(key: str, value: Column) -> Column:
+def pseudonym(key: Column, value: Column) -> Column:
     """The pseudonym of a value that one of the patterns found."""
     whole = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     at = F.instr(value, "@")
     out = F.when(at > 0, F.concat(permuted_text(key, F.substring(value, F.lit(1), at - 1)), F.substring(value, at, F.length(value))))
-    out = out.when(whole["phone"], _phone(key, value)).when(whole["address"], _address(key, value))
+    out = out.when(whole["phone"], _phone(key, value)).when(whole["other_phone"], _other_phone(key, value)).when(whole["address"], _address(key, value))
     for kind, form in DATE_FORMATS.items():
         out = out.when(whole[kind], _date(key, value, form))
     out = out.when(whole["card"], _card(key, value))
@@ -177,15 +189,16 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text", result:
     digit and dates that don't exist are left alone.
     """
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    found, new = unused_name(documents, "found"), unused_name(documents, "new")
-    changed = documents.withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    changed = changed.withColumn(new, F.transform(found, lambda value: pseudonym(key, value)))
+    found, new, secret = (unused_name(documents, name) for name in ("found", "new", "secret"))
+    one_row = documents.sparkSession.createDataFrame(pa.table({"key": [key]}))
+    changed = documents.withColumn(secret, one_row.scalar()).withColumn(found, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    changed = changed.withColumn(new, F.transform(found, lambda value: pseudonym(F.col(secret), value)))
     filled = F.transform(F.split(text, pattern, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get(new, i), F.lit(""))))
     if result:
         pairs = F.zip_with(found, new, lambda a, b: (a != b).cast("long"))
         count = F.aggregate(pairs, F.lit(0).cast("long"), lambda a, b: a + b)
         changed = changed.withColumn(result, F.coalesce(count, F.lit(0)))
-    return changed.withColumn(text, F.when(F.size(found) > 0, F.array_join(filled, "")).otherwise(F.col(text))).drop(found, new)
+    return changed.withColumn(text, F.when(F.size(found) > 0, F.array_join(filled, "")).otherwise(F.col(text))).drop(found, new, secret)
 
 
 def session_key(spark: SparkSession) -> str:
