@@ -14,12 +14,15 @@ never sets the pipeline back by more than a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placestat.llm import decontaminate, near_duplicates, pieces, pseudonyms, quality_rules
 from placestat.llm.tables import stored, table, unused_name
 
+#: Stands for a missing id, which comes after all others.
+LAST = (1 << 63) - 1
+
 
 def with_sizes(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after a change of the text."""
@@ -32,20 +35,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, that with the smallest id.
 
-    Of rows that share this id one stays, whichever text they have; documents
-    without an id stay if no document of their group has one.
+    Rows are told apart by id and text: rows that share an id stay if their texts
+    differ enough, and one of rows that share both stays.  A missing id comes last.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    leaders = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("leader")).distinct()
-    leader = unused_name(docs, "leader")
-    kept = docs.join(leaders.withColumnRenamed("leader", leader), F.col("doc_id") == F.col(leader)).drop(leader)
-    place = unused_name(docs, "place")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = kept.withColumn(place, F.row_number().over(first)).filter(F.col(place) == 1).drop(place)
-    unnamed = docs.filter("doc_id is null")
-    return kept.unionByName(unnamed.dropDuplicates(["text"]))
+    row = unused_name(docs, "row")
+    named = docs.withColumn(row, F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicates.near_duplicates(named, doc_id=row)
+    leaders = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(row)).distinct()
+    return named.join(leaders, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
