@@ -266,16 +266,19 @@ def grouped_sets(texts: DataFrame) -> DataFrame:
     groups = components(linked(texts, tested))
 
     # What one list still has in different groups is compared pair by pair,
-    # unless too few of the rare shingles are shared for a link.
+    # unless too few of the rare shingles are shared for a link.  Two sets share no
+    # more of these than either has on such lists.
     root = F.coalesce("root", "set").alias("root")
     placed = entries.distinct().join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "size", "rest", root)
     mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a < b").select("key")
-    placed = stored(placed.join(mixed, "key"), "mixed")
+    listed = F.count("*").over(Window.partitionBy("set"))
+    placed = stored(placed.join(mixed, "key").withColumn("listed", listed), "mixed")
     other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in placed.columns[1:]))
     pairs = placed.join(other, "key").filter((F.col("set") > F.col("set_")) & (F.col("root") != F.col("root_")))
-    pairs = pairs.filter(similar_sizes(F.col("size"), F.col("size_"))).groupBy(F.col("set").alias("high"), F.col("set_").alias("low"))
-    needed = F.first((F.col("size") + F.col("size_")) * PERCENT / (100 + PERCENT) - F.greatest("rest", "rest_"))
-    pairs = pairs.agg(F.count("*").alias("common"), needed.alias("needed")).filter("common >= needed - 1e-6")
+    needed = (F.col("size") + F.col("size_")) * PERCENT / (100 + PERCENT) - F.greatest("rest", "rest_") - 1e-6
+    pairs = pairs.filter(similar_sizes(F.col("size"), F.col("size_")) & (F.least("listed", "listed_") >= needed))
+    pairs = pairs.groupBy(F.col("set").alias("high"), F.col("set_").alias("low"))
+    pairs = pairs.agg(F.count("*").alias("common"), F.first(needed).alias("needed")).filter("common >= needed")
     more = linked(texts, pairs.select("high", "low").join(tested, ["high", "low"], "left_anti"))
     return components(groups.select(F.col("node").alias("high"), F.col("root").alias("low")).union(more))
 
