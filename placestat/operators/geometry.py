@@ -98,57 +98,52 @@ def _on_segment(ax, ay, bx, by, cx, cy):
     )
 
 
-def rings_cross(rings: list[np.ndarray], chunk: int = 256) -> bool:
-    """True when any two non-adjacent ring segments touch or cross."""
-    segs = []
-    ring_of = []
-    pos_of = []
-    size_of = []
-    for r_idx, ring in enumerate(rings):
-        m = len(ring) - 1
-        if m <= 0:
-            continue
-        segs.append(np.hstack([ring[:-1], ring[1:]]))
-        ring_of.append(np.full(m, r_idx))
-        pos_of.append(np.arange(m))
-        size_of.append(np.full(m, m))
-    if not segs:
+def rings_cross(rings: list[np.ndarray], pairs_at_once: int = 1 << 18) -> bool:
+    """True when any two non-adjacent ring segments touch or cross.
+
+    Segments are swept from left to right: each is compared with those that begin
+    before it ends, which are few for an outline of short segments.
+    """
+    closed = [ring for ring in rings if len(ring) > 1]
+    if not closed:
         return False
-    s = np.vstack(segs)
-    ring_id = np.concatenate(ring_of)
-    pos = np.concatenate(pos_of)
-    size = np.concatenate(size_of)
-    total = len(s)
-    ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
-    for start in range(0, total, chunk):
-        stop = min(total, start + chunk)
-        i = np.arange(start, stop)[:, None]
-        j = np.arange(total)[None, :]
-        upper = j > i
-        same = ring_id[i] == ring_id[j]
-        gap = np.abs(pos[i] - pos[j])
-        adjacent = same & ((gap == 1) | (gap == size[i] - 1))
-        cand = upper & ~adjacent
-        if not cand.any():
-            continue
-        a_x, a_y, b_x, b_y = ax[i], ay[i], bx[i], by[i]
-        c_x, c_y, d_x, d_y = ax[j], ay[j], bx[j], by[j]
-        o1 = _orient(a_x, a_y, b_x, b_y, c_x, c_y)
-        o2 = _orient(a_x, a_y, b_x, b_y, d_x, d_y)
-        o3 = _orient(c_x, c_y, d_x, d_y, a_x, a_y)
-        o4 = _orient(c_x, c_y, d_x, d_y, b_x, b_y)
-        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-        touch = (
-            ((o1 == 0) & _on_segment(a_x, a_y, b_x, b_y, c_x, c_y))
-            | ((o2 == 0) & _on_segment(a_x, a_y, b_x, b_y, d_x, d_y))
-            | ((o3 == 0) & _on_segment(c_x, c_y, d_x, d_y, a_x, a_y))
-            | ((o4 == 0) & _on_segment(c_x, c_y, d_x, d_y, b_x, b_y))
-        )
-        if (cand & (proper | touch)).any():
+    size = np.array([len(ring) - 1 for ring in closed])
+    segment = np.vstack([np.hstack([ring[:-1], ring[1:]]) for ring in closed])
+    ring_id, size_of = np.repeat(np.arange(len(size)), size), np.repeat(size, size)
+    place = np.arange(len(segment)) - np.repeat(np.cumsum(size) - size, size)
+
+    left, right = np.minimum(segment[:, 0], segment[:, 2]), np.maximum(segment[:, 0], segment[:, 2])
+    low, high = np.minimum(segment[:, 1], segment[:, 3]), np.maximum(segment[:, 1], segment[:, 3])
+    order = np.argsort(left, kind="stable")
+    met = np.searchsorted(left[order], right[order], "right") - np.arange(len(order)) - 1
+    total = np.cumsum(met)
+    start = 0
+    while start < len(order):
+        before = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, before + pairs_at_once, "right")))
+        first = np.repeat(np.arange(start, stop), met[start:stop])
+        nth = np.arange(len(first)) - np.repeat(total[start:stop] - met[start:stop] - before, met[start:stop])
+        i, j = order[first], order[first + 1 + nth]
+        gap = np.abs(place[i] - place[j])
+        adjacent = (ring_id[i] == ring_id[j]) & ((gap == 1) | (gap == size_of[i] - 1))
+        near = ~adjacent & (low[i] <= high[j]) & (low[j] <= high[i])
+        if _segments_meet(segment[i[near]], segment[j[near]]).any():
             return True
+        start = stop
     return False
 
 
+def _segments_meet(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each segment of ``one`` touches or crosses its counterpart."""
+    a, b = one[:, :2].T, one[:, 2:].T
+    c, d = other[:, :2].T, other[:, 2:].T
+    sides = [_orient(*a, *b, *c), _orient(*a, *b, *d), _orient(*c, *d, *a), _orient(*c, *d, *b)]
+    meet = (sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0)
+    for side, base, point in zip(sides, ((a, b), (a, b), (c, d), (c, d)), (c, d, a, b), strict=True):
+        meet |= (side == 0) & _on_segment(*base[0], *base[1], *point)
+    return meet
+
+
 def point_in_ring(pt: np.ndarray, ring: np.ndarray) -> bool:
     """Even-odd ray casting test."""
     x, y = pt
@@ -188,7 +183,8 @@ def _simplify_batches(tolerance: float):
                 if rings is None:
                     out.append(None)
                     continue
-                arrays = [np.asarray(r, dtype=np.float64).reshape(-1, 2) for r in rings]
+                # A position may have an altitude after its two coordinates.
+                arrays = [np.array([p[:2] for p in r], dtype=np.float64).reshape(-1, 2) for r in rings]
                 simplified = simplify_polygon(arrays, tolerance)
                 out.append([a.tolist() for a in simplified])
             yield pa.RecordBatch.from_arrays(

@@ -43,7 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = f"placestat_{hashlib.md5(self.root.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     def name(self, table: str) -> str:
         """The table's name for ``spark.sql``."""

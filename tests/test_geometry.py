@@ -133,3 +133,58 @@ def test_geojson_export_job_writes_one_feature_per_line(spark, sf001, workdir):
     assert written == want
     n_features = spark.read.parquet(f"{sf001}/boundary_features.parquet").count()
     assert len(written) == n_features
+
+
+def _crosses_by_all_pairs(rings):
+    """Exact comparison of all pairs of segments with whole coordinates."""
+    segments = [(r, i, len(ring) - 1, *map(int, ring[i]), *map(int, ring[i + 1])) for r, ring in enumerate(rings) for i in range(len(ring) - 1)]
+
+    def side(ax, ay, bx, by, cx, cy):
+        value = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+        return (value > 0) - (value < 0)
+
+    def within(ax, ay, bx, by, cx, cy):
+        return min(ax, bx) <= cx <= max(ax, bx) and min(ay, by) <= cy <= max(ay, by)
+
+    for n, (r, i, size, *one) in enumerate(segments):
+        for s, j, _, *other in segments[:n]:
+            if r == s and abs(i - j) in (1, size - 1):
+                continue
+            ends = [(one, other[:2]), (one, other[2:]), (other, one[:2]), (other, one[2:])]
+            sides = [side(*base, *point) for base, point in ends]
+            if sides[0] * sides[1] < 0 and sides[2] * sides[3] < 0:
+                return True
+            if any(where == 0 and within(*base, *point) for where, (base, point) in zip(sides, ends)):
+                return True
+    return False
+
+
+def test_crossing_rings_are_found_like_by_comparing_all_pairs():
+    rng = np.random.default_rng(5)
+    found = []
+    for turn in range(400):
+        rings = []
+        for _ in range(rng.integers(1, 4)):
+            turns = np.sort(rng.random(rng.integers(3, 12))) * 2 * np.pi
+            outline = np.column_stack([np.cos(turns), np.sin(turns)]) * rng.integers(3, 12) + rng.integers(-15, 15, 2)
+            if turn % 3 == 0:
+                rng.shuffle(outline)
+            rings.append(np.round(np.vstack([outline, outline[:1]])))
+        want = _crosses_by_all_pairs(rings)
+        assert G.rings_cross(rings, pairs_at_once=int(rng.integers(1, 40))) == want
+        found.append(want)
+    assert 40 < sum(found) < 360
+
+
+def test_long_outlines_are_swept_quickly():
+    turns = np.linspace(0, 2 * np.pi, 200_001)
+    ring = np.column_stack([np.cos(turns), np.sin(turns)]) * (1 + 0.01 * np.sin(40 * turns))[:, None]
+    ring[-1] = ring[0]
+    assert not G.rings_cross([ring])
+
+
+def test_altitudes_are_left_out(spark):
+    # A made-up square whose positions have an altitude.
+    text = '{"type":"Polygon","coordinates":[[[0,0,5],[4,0,5],[4,4,6],[0,4,7],[0,0,5]]]}'
+    rows = spark.createDataFrame([(1, {"ISO_A3": "AAA"}, text)], "feature_id long, properties map<string,string>, geometry string")
+    assert G.simplify_boundaries(B.geojson_scan(rows)).first()[1] == [[[[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]]]
