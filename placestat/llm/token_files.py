@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placestat.llm.tables import table
-from placestat.llm.words import pieces, ranges, text_bytes
+from placestat.llm.words import pieces, text_bytes
 from placestat.session import new_work_dir
 
 #: Ids in a block.
