@@ -50,6 +50,14 @@ def complete_cells(cells: DataFrame) -> DataFrame:
     return cells.join(keep, "location_id", "left_semi")
 
 
+def cause_scales(full: DataFrame) -> DataFrame:
+    """Mean and population deviation per cause over complete places; the deviation
+    is 0 where all have one value."""
+    flat = (F.max("val") == F.min("val")) | (F.stddev_pop("val") == 0)
+    sd = F.when(flat, 0.0).otherwise(F.stddev_pop("val"))
+    return full.groupBy("cause_id").agg(F.avg("val").alias("mean"), sd.alias("sd"))
+
+
 def standardize(cells: DataFrame) -> DataFrame:
     """z = (val - mean) / population sd per cause over complete places.
 
@@ -57,16 +65,8 @@ def standardize(cells: DataFrame) -> DataFrame:
     The per-cause statistics are one small aggregate joined back.
     """
     full = complete_cells(cells)
-    stats = full.groupBy("cause_id").agg(
-        F.avg("val").alias("mean"),
-        F.stddev_pop("val").alias("sd"),
-        F.min("val").alias("lo"),
-        F.max("val").alias("hi"),
-    )
-    joined = full.join(stats, "cause_id", "inner")
-    z = F.when((F.col("hi") == F.col("lo")) | (F.col("sd") == 0), F.lit(0.0)).otherwise(
-        (F.col("val") - F.col("mean")) / F.col("sd")
-    )
+    joined = full.join(cause_scales(full), "cause_id", "inner")
+    z = F.when(F.col("sd") == 0, F.lit(0.0)).otherwise((F.col("val") - F.col("mean")) / F.col("sd"))
     return joined.select("location_id", "cause_id", z.alias("z"))
 
 

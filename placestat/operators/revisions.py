@@ -94,6 +94,17 @@ def version_rows(export: DataFrame) -> DataFrame:
     return _unpack(versions(prepared_good_rows(export)), []).select(*VERSION_COLUMNS)
 
 
+def file_versions(export: DataFrame) -> DataFrame:
+    """The preferred row of every grain, export time and file among good rows.
+
+    Unlike ``version_rows`` this keeps what other files of the same time replace, so
+    that a file can be taken back.
+    """
+    best = prepared_good_rows(export).groupBy(*GRAIN, "exported_at", "source_file")
+    best = best.agg(F.max(F.struct("val", "upper", "lower")).alias("best"))
+    return best.select("*", "best.*").select(*VERSION_COLUMNS)
+
+
 _VERSION_PAYLOAD = ("val", "upper", "lower", "exported_at", "source_file")
 
 

@@ -9,6 +9,7 @@
   loads every file exactly once.
 * ``run_upsert`` keeps one current estimate per grain and merges it into
   the stored current-fact table.
+* ``run_withdrawal`` takes recalled files out of both again, for good.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placestat.functions.rules import DIMENSIONS, bad_rows, good_rows, is_good
+from placestat.functions.rules import DIMENSIONS, GRAIN, bad_rows, good_rows, is_good
 from placestat.operators import dimensions as D
 from placestat.operators import quality as Q
 from placestat.operators import revisions as R
@@ -36,6 +37,7 @@ QUARANTINE = "quarantine"
 LEDGER = "loaded_files"
 CURRENT = "current_facts"
 CURRENT_VERSIONS = "current_versions"
+WITHDRAWN = "withdrawn_files"
 
 FACT_COLUMNS = [
     "cause_id",
@@ -279,7 +281,7 @@ def run_incremental_load(
     two runs that load a file at the same time, the one listed first counts.
     ``fail_before_commit`` stops the run before it lists its files, as a crash would.
     """
-    pending = export.join(loaded_files(store).select("source_file"), "source_file", "left_anti")
+    pending = without_withdrawn(export.join(loaded_files(store).select("source_file"), "source_file", "left_anti"), store)
     if max_files is not None:
         files = pending.select("source_file").distinct().orderBy("source_file").limit(max_files)
         pending = pending.join(files, "source_file", "left_semi")
@@ -317,10 +319,17 @@ def run_incremental_load(
     return n_files
 
 
+def without_withdrawn(rows: DataFrame, store: Warehouse) -> DataFrame:
+    """Rows of files that weren't withdrawn."""
+    if not store.exists(WITHDRAWN):
+        return rows
+    return rows.join(store.read(WITHDRAWN), "source_file", "left_anti").select(*rows.columns)
+
+
 def _ledger(store: Warehouse) -> DataFrame:
     """The listing that counts for each loaded file: the first one."""
     schema = T.StructType([*LEDGER_SCHEMA, T.StructField(LOAD, T.StringType()), T.StructField("listed_at", T.TimestampType())])
-    rows = store.read(LEDGER, schema)
+    rows = without_withdrawn(store.read(LEDGER, schema), store)
     first = F.min_by(F.struct(*rows.columns), F.struct("listed_at", LOAD)).alias("first")
     return rows.groupBy("source_file").agg(first).select("first.*")
 
@@ -343,14 +352,39 @@ def run_upsert(export: DataFrame, store: Warehouse) -> DataFrame:
     All versions of a grain are kept in a table that is only added to; the current
     facts are the latest of them, so no order of merging loses an estimate.
     """
-    incoming = R.version_rows(export)
+    incoming = R.file_versions(export)
     if store.exists(CURRENT_VERSIONS):
         incoming = incoming.join(store.read(CURRENT_VERSIONS), incoming.columns, "left_anti")
     store.append(CURRENT_VERSIONS, incoming)
-    store.replace(CURRENT, R.latest_versions(store.read(CURRENT_VERSIONS)))
+    return _replace_current(store)
+
+
+def _replace_current(store: Warehouse) -> DataFrame:
+    store.replace(CURRENT, R.latest_versions(without_withdrawn(store.read(CURRENT_VERSIONS), store)))
     return store.read(CURRENT)
 
 
+def run_withdrawal(files: DataFrame, store: Warehouse) -> DataFrame:
+    """Take files (``source_file``) out of the stored facts and current estimates.
+
+    The files are listed as withdrawn first: from then on no reader counts their rows
+    and no load takes them, so a run that stops part-way can be repeated.  Returns one
+    row per grain whose current estimate came from a withdrawn file, with the one that
+    is current now, if any.  The history of versions keeps all files.
+    """
+    known = store.read(WITHDRAWN, "source_file string")
+    store.append(WITHDRAWN, files.select("source_file").distinct().join(known, "source_file", "left_anti").coalesce(1))
+    for table in (LOADED_FACTS, LOADED_QUARANTINE):
+        if store.exists(table):
+            store.replace(table, without_withdrawn(store.read(table), store))
+    remaining = _replace_current(store)
+    before = R.latest_versions(store.read(CURRENT_VERSIONS)).join(store.read(WITHDRAWN), "source_file", "left_semi")
+    before = before.select(*GRAIN, F.col("val").alias("withdrawn_val"), F.col("source_file").alias("withdrawn_file"))
+    restored = [F.col(name).alias(f"restored_{short}") for name, short in (("val", "val"), ("source_file", "file"), ("exported_at", "exported_at"))]
+    changes = before.join(remaining.select(*GRAIN, *restored), list(GRAIN), "left")
+    return changes.withColumn("year", F.col("year").cast("int"))
+
+
 # -- queries -----------------------------------------------------------------
 def load_star_schema(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     store = Warehouse(spark, store_root or new_work_dir(spark, "warehouse"))
@@ -404,6 +438,18 @@ def upsert_revised_estimates(
     return run_upsert(read_export(spark, data_dir), store)
 
 
+def withdraw_export_files(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, exported_since: str = "2025-04-01T00:00:00Z"
+) -> DataFrame:
+    """Load the export, then take back every file with a row exported at or after a time."""
+    store = Warehouse(spark, store_root or new_work_dir(spark, "withdrawal"))
+    export = read_export(spark, data_dir)
+    run_incremental_load(export, store)
+    run_upsert(export, store)
+    recalled = export.filter(F.col("exported_at") >= F.lit(exported_since).cast("timestamp"))
+    return run_withdrawal(recalled, store)
+
+
 def drop_optional_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_optional_columns(read_export(spark, data_dir))
 
@@ -636,3 +682,16 @@ SELECT p.cause_id, p.location_id, p.measure_id, p.metric_id, p.age_id, p.sex_id,
 FROM per_grain p JOIN firsts f USING ({_GRAIN_SQL}) JOIN cur c USING ({_GRAIN_SQL})
 WHERE p.n_times >= 2
 """
+
+_REMAINING_ROWS_SQL = CURRENT_ROWS_SQL.replace(
+    "FROM burden_rows", "FROM (SELECT * FROM burden_rows WHERE source_file NOT IN (SELECT source_file FROM recalled))"
+)
+
+WITHDRAW_EXPORT_FILES_SQL = f"""
+WITH recalled AS (SELECT DISTINCT source_file FROM burden_rows WHERE exported_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+remaining AS ({_REMAINING_ROWS_SQL})
+SELECT {_GRAIN_SQL}, b.val AS withdrawn_val, b.source_file AS withdrawn_file,
+       r.val AS restored_val, r.source_file AS restored_file, r.exported_at AS restored_exported_at
+FROM ({CURRENT_ROWS_SQL}) b LEFT JOIN remaining r USING ({_GRAIN_SQL})
+WHERE b.source_file IN (SELECT source_file FROM recalled)
+"""

@@ -126,21 +126,26 @@ def regions_by_code(features: DataFrame) -> DataFrame:
     return found.groupBy("code").agg(F.min_by("found", "feature_id").alias("found"))
 
 
-def fill_location_regions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Fill empty regions of the stored location dimension from the boundary features.
+def location_regions(spark: SparkSession, data_dir: str, dim: DataFrame) -> DataFrame:
+    """The location dimension with empty regions filled, and the ``source`` of each region.
 
-    A place takes the region of the features that have its resolved code.  Stored
-    regions stay.  Places left without a region are stored as ``places_without_region``.
+    A place takes the region of the features that have its resolved code.
     """
-    store = stored_dimension(spark, data_dir, store_root, "regions")
-    dim = store.read(DIM_LOCATION)
     _, overrides, aliases = _inputs(spark, data_dir)
     codes = R.resolve_codes(dim, overrides, aliases).select("location_id", F.col("iso3_code").alias("code"))
     found = regions_by_code(read_table(spark, data_dir, BOUNDARIES))
     filled = dim.join(codes, "location_id", "left").join(found, "code", "left")
     source = F.when(F.col("region").isNotNull(), "stored").when(F.col("found").isNotNull(), "boundary").alias("source")
-    filled = filled.select("location_id", "location_name", F.coalesce("region", "found").alias("region"), "iso3_code", source)
-    store.replace(REGION_SOURCES, filled)
+    return filled.select("location_id", "location_name", F.coalesce("region", "found").alias("region"), "iso3_code", source)
+
+
+def fill_location_regions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fill empty regions of the stored location dimension from the boundary features.
+
+    Stored regions stay.  Places left without a region are stored as ``places_without_region``.
+    """
+    store = stored_dimension(spark, data_dir, store_root, "regions")
+    store.replace(REGION_SOURCES, location_regions(spark, data_dir, store.read(DIM_LOCATION)))
     filled = store.read(REGION_SOURCES)
     store.replace(DIM_LOCATION, filled.select(*DIM_COLUMNS))
     store.replace("places_without_region", filled.filter("region is null").select("location_id", "location_name"))

@@ -42,6 +42,10 @@ def feature_code(properties: Column, keys: tuple[str, ...] = CODE_KEYS) -> Colum
     return out
 
 
+def feature_region(properties: Column) -> Column:
+    return feature_code(properties, REGION_KEYS)
+
+
 def resolve_column(features: DataFrame) -> DataFrame:
     return features.select("feature_id", feature_code(F.col("properties")).alias("iso3_code"))
 
@@ -83,3 +87,26 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),
     )
+
+
+FEATURE_COLLECTION = "features array<struct<id:string,properties:map<string,string>,geometry:string>>"
+
+
+def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
+    """Read GeoJSON files that each hold one FeatureCollection into the raw feature layout.
+
+    Layout, order of members and members other than the features don't matter.  A
+    file is one JSON document, so one task parses it; the features are then dealt
+    out for the work on their geometries.  Ids that are missing or no whole numbers
+    are null, and a damaged file fails the job.
+    """
+    documents = spark.read.schema(FEATURE_COLLECTION).options(multiLine=True, mode="FAILFAST", encoding="UTF-8").json(path)
+    features = documents.select(F.inline("features")).repartition(spark.sparkContext.defaultParallelism)
+    return features.select(F.col("id").try_cast("bigint").alias("feature_id"), "properties", "geometry")
+
+
+def boundary_rows(features: DataFrame) -> DataFrame:
+    """One row per feature: code, region, geometry type and nested polygons."""
+    kind, polygons = parse_geometry(F.col("geometry"))
+    code, region = feature_code(F.col("properties")), feature_region(F.col("properties"))
+    return features.select("feature_id", code.alias("iso3_code"), region.alias("region"), kind.alias("geometry_type"), polygons.alias("polygons"))
