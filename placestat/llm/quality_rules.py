@@ -46,8 +46,15 @@ def most_likely_share(failed: int, tried: int, error: float) -> float:
         return 1.0
 
     def at_most_failed(share: float) -> float:
-        ways = (lgamma(tried + 1) - lgamma(i + 1) - lgamma(tried - i + 1) + i * log(share) + (tried - i) * log1p(-share) for i in range(failed + 1))
-        return sum(map(exp, ways))
+        # From the likeliest term down, each term follows from the one before; the
+        # rest is left out once it can't change the sum.
+        term = exp(lgamma(tried + 1) - lgamma(failed + 1) - lgamma(tried - failed + 1) + failed * log(share) + (tried - failed) * log1p(-share))
+        total, i = 0.0, failed
+        while i >= 0 and term > total * 1e-17:
+            total += term
+            term *= i * (1 - share) / ((tried - i + 1) * share)
+            i -= 1
+        return total
 
     low, high = failed / tried, 1.0
     for _ in range(50):
@@ -68,7 +75,9 @@ def choose_cutoffs(rejected: dict[tuple[int, str, float], tuple[int, int]], good
     most further bad documents for its bound is taken, while the sum allows it.
     """
     each = error / (len(LENGTHS) * sum(map(len, CUTOFFS.values())))
-    bound = {key: most_likely_share(n, good[key[0]], each) for key, (_, n) in rejected.items() if good.get(key[0])}
+    # A share that is seen above the limit can't be proven to lie below it.
+    possible = {key: n for key, (_, n) in rejected.items() if good.get(key[0]) and n <= allowed * good[key[0]]}
+    bound = {key: most_likely_share(n, good[key[0]], each) for key, n in possible.items()}
     chosen: Cutoffs = {}
     spent = dict.fromkeys(good, 0.0)
     while True:

@@ -101,7 +101,7 @@ def clause_scorer(stems: dict[str, float]):
         text, out, done = text.lower(), [], 0
         for at, _ in matcher.iter(text):
             if at >= done:
-                begin = max(text.rfind(mark, 0, at) for mark in ".!?;\n") + 1
+                begin = max(done, *(text.rfind(mark, done, at) + 1 for mark in ".!?;\n"))
                 clause = CLAUSE.match(text, begin)
                 done = clause.end()
                 out.append(score(clause.group()))
