@@ -251,7 +251,7 @@ def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     size = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
     first = np.concatenate(([0], np.cumsum(size)))
     joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(first), parts), pa.scalar(b"", pa.large_binary()))
-    joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_slice(joined, 1), joined)
+    joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
     joined = pc.if_else(ids.is_null(), pa.scalar(None, joined.type), joined)
     try:
         return joined.cast(pa.string())

@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from placestat.llm.pieces import decode_documents, default_model, encode_documents, encode_words, read_vocabulary
+from placestat.llm.pieces import decode_documents, decode_ids, default_model, encode_documents, encode_texts, encode_words, read_vocabulary
 
 from .helpers import documents
 
@@ -42,3 +43,8 @@ def test_no_texts(spark, vocabulary):
 def test_words_are_encoded_one_by_one(vocabulary):
     ids, first = encode_words(["▁the", "▁", "▁of"], vocabulary)
     assert [vocabulary.pieces[i] for i in ids] == [b" the", b" ", b" of"] and first.tolist() == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("texts", [["one two"], ["", "a"], [" two  blanks", None, "é"], ["a line of text"] * 2000, [""] * 3, [None]])
+def test_texts_of_any_number_and_length_decode(vocabulary, texts):
+    assert decode_ids(encode_texts(pa.array(texts, pa.string()), vocabulary), vocabulary).to_pylist() == texts
