@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from placestat.llm.pieces import decode_documents, decode_ids, default_model, encode_documents, encode_texts, encode_words, read_vocabulary
+from placestat.llm.pieces import decode_documents, decode_ids, default_model, document_pieces, encode_documents, encode_texts, encode_words, read_vocabulary
 
 from .helpers import documents
 
@@ -48,3 +48,13 @@ def test_words_are_encoded_one_by_one(vocabulary):
 @pytest.mark.parametrize("texts", [["one two"], ["", "a"], [" two  blanks", None, "é"], ["a line of text"] * 2000, [""] * 3, [None]])
 def test_texts_of_any_number_and_length_decode(vocabulary, texts):
     assert decode_ids(encode_texts(pa.array(texts, pa.string()), vocabulary), vocabulary).to_pylist() == texts
+
+
+def test_the_query_has_every_document(spark, workdir):
+    texts = ["short", "", None, " a blank before", *["a line of text"] * 500]
+    documents(spark, texts).coalesce(1).write.parquet(f"{workdir}/documents.parquet")
+    library = SentencePieceProcessor(model_file=default_model())
+    rows = document_pieces(spark, workdir).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        ids = None if text is None else library.encode(text)
+        assert (row.piece_ids, row.n_pieces, row.decodes_to_text) == (ids, len(ids or []), True)
