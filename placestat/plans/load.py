@@ -248,6 +248,7 @@ def row_counts(export: DataFrame) -> DataFrame:
 def _new_dimension_rows(good: DataFrame) -> DataFrame:
     """One (dimension, id, name) per id of these rows: the name of the latest
     export, ties to the greatest name."""
+    # Combined by name first, which needs no sorting of the unfolded rows.
     unfolded = good.select(
         F.inline(
             F.array(
@@ -263,7 +264,8 @@ def _new_dimension_rows(good: DataFrame) -> DataFrame:
             )
         )
     )
-    return unfolded.groupBy("dimension", "id").agg(
+    names = unfolded.groupBy("dimension", "id", "name").agg(F.max("exported_at").alias("exported_at"))
+    return names.groupBy("dimension", "id").agg(
         F.max(F.struct("exported_at", "name")).getField("name").alias("name")
     )
 

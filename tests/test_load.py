@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -221,3 +222,21 @@ def test_loads_after_shuffles_lose_no_row(spark, sf0001, workdir):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _aggregates(df, capsys):
+    """The aggregates of a plan, from the last to the one next to the table."""
+    df.explain()
+    return re.findall(r"\w*Aggregate\b", capsys.readouterr().out)
+
+
+def test_new_dimension_names_need_no_sorted_export(spark, sf0001, capsys):
+    found = L._new_dimension_rows(good_rows(read_export(spark, sf0001)))
+    assert _aggregates(found, capsys)[-2:] == ["HashAggregate", "HashAggregate"]
+
+
+def test_the_name_of_the_latest_export_is_stored(spark):
+    late = dt.datetime(2025, 1, 1)
+    rows = [_row(cause_name="z"), _row(cause_name="a", exported_at=late), _row(cause_name="b", exported_at=late), _row(cause_name="a", exported_at=late)]
+    found = L._new_dimension_rows(spark.createDataFrame(rows, EXPORT_SCHEMA))
+    assert {(r.dimension, r.id): r.name for r in found.collect()}["cause", 5] == "b"
