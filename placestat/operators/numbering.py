@@ -27,4 +27,4 @@ def with_dense_id(df: DataFrame, name: str, start: int | Column = 0) -> DataFram
     offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     number = (start_col + F.col("_offset") + F.col("_place") + 1).cast("bigint")
-    return rows.join(offsets, "_file").withColumn(name, number).drop("_file", "_place", "_offset")
+    return rows.join(F.broadcast(offsets), "_file").withColumn(name, number).drop("_file", "_place", "_offset")

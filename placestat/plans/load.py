@@ -283,10 +283,12 @@ def run_incremental_load(
     two runs that load a file at the same time, the one listed first counts.
     ``fail_before_commit`` stops the run before it lists its files, as a crash would.
     """
-    pending = without_withdrawn(export.join(loaded_files(store).select("source_file"), "source_file", "left_anti"), store)
+    # Lists of files go to every task, so that the rows needn't be dealt by file.
+    pending = export.join(F.broadcast(loaded_files(store).select("source_file")), "source_file", "left_anti")
+    pending = without_withdrawn(pending, store)
     if max_files is not None:
         files = pending.select("source_file").distinct().orderBy("source_file").limit(max_files)
-        pending = pending.join(files, "source_file", "left_semi")
+        pending = pending.join(F.broadcast(files), "source_file", "left_semi")
     per_file = pending.groupBy("source_file").agg(
         F.count("*").alias("rows_read"),
         F.sum(F.when(is_good(), 1).otherwise(0)).cast("bigint").alias("rows_loaded"),
@@ -325,7 +327,7 @@ def without_withdrawn(rows: DataFrame, store: Warehouse) -> DataFrame:
     """Rows of files that weren't withdrawn."""
     if not store.exists(WITHDRAWN):
         return rows
-    return rows.join(store.read(WITHDRAWN), "source_file", "left_anti").select(*rows.columns)
+    return rows.join(F.broadcast(store.read(WITHDRAWN)), "source_file", "left_anti").select(*rows.columns)
 
 
 def _ledger(store: Warehouse) -> DataFrame:
@@ -345,7 +347,7 @@ def loaded_facts(store: Warehouse) -> DataFrame:
     if not store.exists(LOADED_FACTS):
         return store.spark.createDataFrame([], FACT_SCHEMA)
     listed = _ledger(store).select("source_file", LOAD)
-    return store.read(LOADED_FACTS).join(listed, ["source_file", LOAD], "left_semi").select(*FACT_SCHEMA.names)
+    return store.read(LOADED_FACTS).join(F.broadcast(listed), ["source_file", LOAD], "left_semi").select(*FACT_SCHEMA.names)
 
 
 def run_upsert(export: DataFrame, store: Warehouse) -> DataFrame:

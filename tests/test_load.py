@@ -240,3 +240,19 @@ def test_the_name_of_the_latest_export_is_stored(spark):
     rows = [_row(cause_name="z"), _row(cause_name="a", exported_at=late), _row(cause_name="b", exported_at=late), _row(cause_name="a", exported_at=late)]
     found = L._new_dimension_rows(spark.createDataFrame(rows, EXPORT_SCHEMA))
     assert {(r.dimension, r.id): r.name for r in found.collect()}["cause", 5] == "b"
+
+
+def test_loading_and_numbering_deal_no_rows_by_file(spark, workdir, capsys):
+    store = Warehouse(spark, workdir)
+    export = spark.createDataFrame([_row(), _row(val=3.0), _row(source_file="f2.csv")], EXPORT_SCHEMA)
+    L.run_incremental_load(export, store)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for rows in (L.loaded_facts(store), with_dense_id(export, "fid")):
+            rows.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            assert rows.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
