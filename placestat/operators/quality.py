@@ -39,14 +39,19 @@ def exact_repeat_rows(export: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column.
 
     Spark's grouping treats null as equal to null and NaN as equal to NaN,
-    which is the copy rule.  Missing optional columns are compared as null.
+    which is the copy rule.  Missing optional columns are compared as null.  Most
+    rows have no copy, so rows are first counted by their hash, and whole rows are
+    grouped only where a hash comes twice.
     """
     cols = [f.name for f in EXPORT_SCHEMA.fields]
     present = set(export.columns)
     keyed = export.select(
         *[F.col(c) if c in present else F.lit(None).cast(EXPORT_SCHEMA[c].dataType).alias(c) for c in cols]
     )
-    groups = keyed.groupBy(*cols).agg(F.count("*").alias("n_copies"))
+    hashed = keyed.withColumn("_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).filter("_n >= 2").select("_hash")
+    candidates = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    groups = candidates.groupBy(*cols).agg(F.count("*").alias("n_copies"))
     return groups.filter(F.col("n_copies") >= 2).select(
         "source_file", *GRAIN, "val", "n_copies"
     )

@@ -7,10 +7,13 @@ import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows
+from placestat.operators.quality import exact_repeat_rows
 from placestat.plans import load, resolution
 from placestat.plans.star import GOOD_ROWS_SQL
+from placestat.sources.tables import EXPORT_SCHEMA
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -105,3 +108,16 @@ def test_registry_code_changes_brute_force(spark, folder):
         tuple(r) for r in resolution.registry_code_changes(spark, folder).collect()
     )
     assert got == want
+
+
+def test_copies_are_grouped_only_where_a_hash_repeats(spark, capsys):
+    # Made-up rows: a NaN and a null equal their like, and nulls in other places do not.
+    rows = [(1, None, float("nan"))] * 3 + [(None, 1, 2.0), (1, None, 2.0), (2, 2, -0.0), (2, 2, 0.0)]
+    export = spark.createDataFrame(rows, "cause_id int, sex_id int, val double")
+    for field in EXPORT_SCHEMA.fields:
+        if field.name not in export.columns:
+            export = export.withColumn(field.name, F.lit(None).cast(field.dataType))
+    found = exact_repeat_rows(export)
+    assert sorted((r.cause_id, r.sex_id, r.n_copies) for r in found.collect()) == [(1, None, 3), (2, 2, 2)]
+    found.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
