@@ -38,6 +38,8 @@ LEDGER = "loaded_files"
 CURRENT = "current_facts"
 CURRENT_VERSIONS = "current_versions"
 WITHDRAWN = "withdrawn_files"
+#: What the last withdrawal changed in the current facts.
+WITHDRAWAL_CHANGES = "withdrawal_changes"
 
 FACT_COLUMNS = [
     "cause_id",
@@ -381,12 +383,23 @@ def run_withdrawal(files: DataFrame, store: Warehouse) -> DataFrame:
     for table in (LOADED_FACTS, LOADED_QUARANTINE):
         if store.exists(table):
             store.replace(table, without_withdrawn(store.read(table), store))
-    remaining = _replace_current(store)
-    before = R.latest_versions(store.read(CURRENT_VERSIONS)).join(store.read(WITHDRAWN), "source_file", "left_semi")
-    before = before.select(*GRAIN, F.col("val").alias("withdrawn_val"), F.col("source_file").alias("withdrawn_file"))
-    restored = [F.col(name).alias(f"restored_{short}") for name, short in (("val", "val"), ("source_file", "file"), ("exported_at", "exported_at"))]
-    changes = before.join(remaining.select(*GRAIN, *restored), list(GRAIN), "left")
-    return changes.withColumn("year", F.col("year").cast("int"))
+    withdrawn = F.broadcast(store.read(WITHDRAWN).distinct().withColumn("withdrawn", F.lit(True)))
+    versions = store.read(CURRENT_VERSIONS).join(withdrawn, "source_file", "left")
+    found = R.withdrawn_estimates(versions.withColumn("withdrawn", F.coalesce("withdrawn", F.lit(False))))
+    # Kept, since both tables come from it.
+    found = found.persist(StorageLevel.MEMORY_AND_DISK)
+    store.replace(CURRENT, R.remaining_estimates(found))
+    changes = found.filter("old.withdrawn").select(
+        *[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in GRAIN],
+        F.col("old.val").alias("withdrawn_val"),
+        F.col("old.source_file").alias("withdrawn_file"),
+        F.col("new.val").alias("restored_val"),
+        F.col("new.source_file").alias("restored_file"),
+        F.col("new.exported_at").alias("restored_exported_at"),
+    )
+    store.replace(WITHDRAWAL_CHANGES, changes)
+    found.unpersist()
+    return store.read(WITHDRAWAL_CHANGES)
 
 
 # -- queries -----------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import canonical
+from placestat.operators import revisions as R
 from placestat.plans import load as L
 from placestat.sources.tables import read_export
 from placestat.sources.warehouse import Warehouse
@@ -44,3 +45,10 @@ def test_a_version_hidden_by_another_file_of_the_same_time_comes_back(spark, odd
     assert (changed.withdrawn_val, changed.restored_val, changed.restored_file) == (2.0, 1.0, "a")
     gone = L.run_withdrawal(spark.createDataFrame([("a",)], "source_file string"), store).collect()
     assert [r.restored_val for r in gone] == [None] and store.read(L.CURRENT).isEmpty()
+
+
+def test_versions_are_dealt_once(spark, odd, capsys):
+    versions = R.file_versions(read_export(spark, odd)).withColumn("withdrawn", F.lit(False)).localCheckpoint()
+    for found in (R.latest_versions(versions), R.withdrawn_estimates(versions)):
+        found.explain()
+        assert capsys.readouterr().out.count("Exchange ") == 1
