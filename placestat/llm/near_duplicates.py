@@ -249,6 +249,35 @@ def linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return found
 
 
+def by_length(placed: DataFrame) -> DataFrame:
+    """Add ``left``: on how many lists a set stands from this one on, the longest last."""
+    longest = Window.partitionBy("set").orderBy(F.desc("length"), F.desc("key"))
+    return placed.withColumn("left", F.row_number().over(longest)).drop("length")
+
+
+def meetings(placed: DataFrame) -> DataFrame:
+    """Pairs of sets in different groups, at the lists where they may first meet.
+
+    ``needed`` is how many lists two sets must share for a link, as the rest of
+    their shingles can't make up for fewer.  The shortest list that they share is
+    followed by the others, so both have that many left there.  Sets that only have
+    a common passage on long lists therefore don't meet.
+    """
+    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in placed.columns[1:]))
+    needed = (F.col("size") + F.col("size_")) * PERCENT / (100 + PERCENT) - F.greatest("rest", "rest_") - 1e-6
+    apart = (F.col("set") > F.col("set_")) & (F.col("root") != F.col("root_")) & similar_sizes(F.col("size"), F.col("size_"))
+    pairs = placed.join(other, "key").filter(apart & (F.least("left", "left_") >= needed))
+    return pairs.select(F.col("set").alias("high"), F.col("set_").alias("low"), needed.alias("needed"))
+
+
+def sharing_enough(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs that share as many lists as they need, once each."""
+    keys = placed.groupBy("set").agg(F.collect_list("key").alias("keys"))
+    pairs = pairs.distinct().join(keys.withColumnsRenamed({"set": "high", "keys": "a"}), "high")
+    pairs = pairs.join(keys.withColumnsRenamed({"set": "low", "keys": "b"}), "low")
+    return pairs.filter(F.size(F.array_intersect("a", "b")) >= F.col("needed")).select("high", "low")
+
+
 def grouped_sets(texts: DataFrame) -> DataFrame:
     """For each set that is linked with a smaller-named one: ``node`` and ``root``."""
     entries = shared_lists(texts)
@@ -265,21 +294,13 @@ def grouped_sets(texts: DataFrame) -> DataFrame:
     tested = stored(hubs.select(*pair).distinct(), "hubs")
     groups = components(linked(texts, tested))
 
-    # What one list still has in different groups is compared pair by pair,
-    # unless too few of the rare shingles are shared for a link.  Two sets share no
-    # more of these than either has on such lists.
+    # What lists still have in different groups is compared pair by pair.
     root = F.coalesce("root", "set").alias("root")
     placed = entries.distinct().join(groups, F.col("set") == F.col("node"), "left").select("key", "set", "size", "rest", root)
-    mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a < b").select("key")
-    listed = F.count("*").over(Window.partitionBy("set"))
-    placed = stored(placed.join(mixed, "key").withColumn("listed", listed), "mixed")
-    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in placed.columns[1:]))
-    pairs = placed.join(other, "key").filter((F.col("set") > F.col("set_")) & (F.col("root") != F.col("root_")))
-    needed = (F.col("size") + F.col("size_")) * PERCENT / (100 + PERCENT) - F.greatest("rest", "rest_") - 1e-6
-    pairs = pairs.filter(similar_sizes(F.col("size"), F.col("size_")) & (F.least("listed", "listed_") >= needed))
-    pairs = pairs.groupBy(F.col("set").alias("high"), F.col("set_").alias("low"))
-    pairs = pairs.agg(F.count("*").alias("common"), F.first(needed).alias("needed")).filter("common >= needed")
-    more = linked(texts, pairs.select("high", "low").join(tested, ["high", "low"], "left_anti"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("length")).filter("a < b")
+    placed = stored(by_length(placed.join(mixed.select("key", "length"), "key")), "mixed")
+    pairs = sharing_enough(placed, meetings(placed))
+    more = linked(texts, pairs.join(tested, ["high", "low"], "left_anti"))
     return components(groups.select(F.col("node").alias("high"), F.col("root").alias("low")).union(more))
 
 

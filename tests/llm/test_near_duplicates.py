@@ -71,3 +71,13 @@ def test_boundary_follows_the_length_of_lists():
     short = near.light_boundary(counts)
     counts[:1000] = 500
     assert short < near.light_boundary(counts) <= near.MOST_LIGHT
+
+
+def test_sets_with_only_a_common_passage_do_not_meet(spark):
+    # Made-up lists: all 200 sets stand on 5 long ones, and each two neighbours on 20 of their own.
+    rows = [(key, s, 146, 109, s, 200) for s in range(200) for key in range(5)]
+    rows += [(1000 + s // 2 * 20 + i, s, 146, 109, s, 2) for s in range(200) for i in range(20)]
+    placed = near.by_length(spark.createDataFrame(rows, "key long, set long, size long, rest long, root long, length long"))
+    met = near.meetings(placed)
+    assert met.count() <= 100 * 20
+    assert sorted(map(tuple, near.sharing_enough(placed, met).collect())) == [(s + 1, s) for s in range(0, 200, 2)]
