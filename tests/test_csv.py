@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from placestat.functions.rules import bad_rows, good_rows
@@ -91,3 +92,44 @@ def test_malformed_ids_are_bad_rows(spark, workdir):
     back = read_export_csv(spark, path)
     assert good_rows(back).count() == 0
     assert sorted(r["broken_rules"] for r in bad_rows(back).collect()) == [["cause_id_missing"], ["sex_name_missing"]]
+
+
+@pytest.fixture()
+def small_parts(spark):
+    """Files are read in parts of 1,000 bytes."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name, size in before.items():
+        spark.conf.set(name, size)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("break_length", [0, 1, 700])
+def test_one_large_file_is_read_in_parts(spark, workdir, small_parts, line_end, break_length):
+    # Made-up names: some with line breaks (up to more than a part holds),
+    # lines that look like records, and quotes that don't enclose a field.
+    names = [f"plain {i}" for i in range(200)]
+    if break_length:
+        names[::7] = [f'{i} "x", y' + "\n1,2\n" * break_length + "end" for i in range(len(names[::7]))]
+    names[3] = 'a 5" pipe'
+    path = os.path.join(workdir, "large.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(f"location_id,location_name,year{line_end}")
+        for i, name in enumerate(names):
+            quoted = name if i == 3 else '"' + name.replace('"', '""').replace("\n", line_end) + '"'
+            out.write(f"{i},{quoted},2023{line_end}")
+    back = read_export_csv(spark, path)
+    assert back.rdd.getNumPartitions() >= os.path.getsize(path) // 2000
+    rows = back.select("location_id", "location_name", "year").collect()
+    assert sorted(map(tuple, rows)) == [(i, name, 2023) for i, name in enumerate(names)]
+
+
+def test_files_with_lone_carriage_returns_as_line_ends(spark, workdir):
+    path = os.path.join(workdir, "returns.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write('location_id,location_name\r1,"a, b"\r2,c\r')
+    back = read_export_csv(spark, path).select("location_id", "location_name")
+    assert sorted(map(tuple, back.collect())) == [(1, "a, b"), (2, "c")]
