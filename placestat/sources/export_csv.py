@@ -11,7 +11,8 @@ that isn't of its column's type becomes null, which the row rules reject.
 Large files are read in parts by many tasks.  A first pass over the lines
 finds the files in which a quoted field goes on in the next line; there, the
 lines of a record are put together again before they are parsed.  Only files
-whose lines end in a lone carriage return are parsed whole, by one task each.
+whose lines end in a lone carriage return are parsed whole, by one task each,
+and have to fit in its memory.
 """
 
 from __future__ import annotations
